@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paymart.plans import load_reports, mart_reports
+from paymart.plans import jobs, load_reports, mart_reports
 
 QUERIES = {
     "global_metrics": mart_reports.global_metrics,
@@ -27,4 +27,9 @@ QUERIES = {
     "check_primary_key": load_reports.check_primary_key,
     "check_not_null": load_reports.check_not_null,
     "mart_constraint_check": load_reports.mart_constraint_check,
+    "stage_transactions": jobs.stage_transactions,
+    "stage_currencies": jobs.stage_currencies,
+    "refresh_global_metrics": jobs.refresh_global_metrics,
+    "daily_run": jobs.daily_run,
+    "backfill": jobs.backfill,
 }
