@@ -15,6 +15,7 @@ from paymart.functions.dates import as_date, business_day, date_range
 from paymart.operators import constraints
 from paymart.plans import refresh, staging
 from paymart.plans.warehouse import Warehouse, seeded_warehouse
+from paymart.session import new_work_dir
 from paymart.schemas import MART_COLUMNS, RATE_COLUMNS, TX_COLUMNS
 from paymart.sources.tables import read_table
 
@@ -89,3 +90,32 @@ def warehouse_backfill(spark: SparkSession, base_dir: str, wh: Warehouse, first=
     """Run the backfill job against an existing warehouse (used to resume a stopped run)."""
     src_tx, src_cur = _sources(spark, base_dir)
     return refresh.backfill(wh, src_tx, src_cur, first, last, on_step=on_step)
+
+
+def partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged transactions stored partitioned by day (spread by operation, time-sorted
+    within each file), read back with the ``day`` partition column."""
+    wh = Warehouse(spark, new_work_dir(spark, "partitioned-write"))
+    wh.transactions.write_all(wh.transactions.with_day(read_table(spark, base_dir, "stg_transactions")))
+    return wh.transactions.read()
+
+
+def delete_day(spark: SparkSession, base_dir: str, day=REFRESH_DAY) -> DataFrame:
+    """The staged transactions stored by day with ``day`` then removed, read back."""
+    wh = Warehouse(spark, new_work_dir(spark, "delete-day"))
+    wh.transactions.write_all(wh.transactions.with_day(read_table(spark, base_dir, "stg_transactions")))
+    wh.transactions.delete_day(day)
+    return wh.transactions.rows().select(*TX_COLUMNS)
+
+
+def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A new, empty mart table with two appended computations (2025-09-01..14, then
+    2025-09-15..2025-10-05), read back with its declared types."""
+    from paymart.operators import mart as mart_ops
+
+    wh = Warehouse(spark, new_work_dir(spark, "insert-select"))
+    wh.mart.create()
+    tx, rates = read_table(spark, base_dir, "stg_transactions"), read_table(spark, base_dir, "stg_currencies")
+    for first, last in (("2025-09-01", "2025-09-14"), ("2025-09-15", "2025-10-05")):
+        wh.mart.append(wh.mart.with_day(mart_ops.global_metrics(tx, rates, first, last)))
+    return wh.mart.rows().select(*MART_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paymart.plans import jobs, load_reports, mart_reports
+from paymart.plans import file_jobs, jobs, load_reports, mart_reports
 
 QUERIES = {
     "global_metrics": mart_reports.global_metrics,
@@ -32,4 +32,17 @@ QUERIES = {
     "refresh_global_metrics": jobs.refresh_global_metrics,
     "daily_run": jobs.daily_run,
     "backfill": jobs.backfill,
+    "partitioned_write": jobs.partitioned_write,
+    "delete_day": jobs.delete_day,
+    "insert_select": jobs.insert_select,
+    "extract_transactions_day": file_jobs.extract_transactions_day,
+    "extract_currencies_day": file_jobs.extract_currencies_day,
+    "csv_export_transactions": file_jobs.csv_export_transactions,
+    "csv_export_currencies": file_jobs.csv_export_currencies,
+    "csv_load_transactions": file_jobs.csv_load_transactions,
+    "csv_load_currencies": file_jobs.csv_load_currencies,
+    "csv_rejects": file_jobs.csv_rejects,
+    "load_report": file_jobs.load_report,
+    "stage_transactions_from_files": file_jobs.stage_transactions_from_files,
+    "stage_currencies_from_files": file_jobs.stage_currencies_from_files,
 }
