@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paymart.plans import file_jobs, jobs, load_reports, mart_reports
+from paymart.plans import file_jobs, jobs, load_reports, mart_reports, operations, quality
 
 QUERIES = {
     "global_metrics": mart_reports.global_metrics,
@@ -35,6 +35,27 @@ QUERIES = {
     "partitioned_write": jobs.partitioned_write,
     "delete_day": jobs.delete_day,
     "insert_select": jobs.insert_select,
+    "operation_latest_status": operations.operation_latest_status,
+    "operation_lifecycle": operations.operation_lifecycle,
+    "time_to_done": operations.time_to_done,
+    "status_funnel": operations.status_funnel,
+    "chargeback_rate_by_currency": operations.chargeback_rate_by_currency,
+    "blocked_operations": operations.blocked_operations,
+    "top_senders": operations.top_senders,
+    "new_accounts_daily": operations.new_accounts_daily,
+    "missing_rate_days": quality.missing_rate_days,
+    "multiple_rate_days": quality.multiple_rate_days,
+    "rate_out_of_range": quality.rate_out_of_range,
+    "source_duplicates_report": quality.source_duplicates_report,
+    "merge_key_conflicts": quality.merge_key_conflicts,
+    "late_arrivals": quality.late_arrivals,
+    "test_account_activity": quality.test_account_activity,
+    "amount_sign_anomalies": quality.amount_sign_anomalies,
+    "status_text_anomalies": quality.status_text_anomalies,
+    "stale_staged_rows": quality.stale_staged_rows,
+    "reconcile_source_staged": quality.reconcile_source_staged,
+    "days_to_restate": quality.days_to_restate,
+    "pending_business_days": quality.pending_business_days,
     "extract_transactions_day": file_jobs.extract_transactions_day,
     "extract_currencies_day": file_jobs.extract_currencies_day,
     "csv_export_transactions": file_jobs.csv_export_transactions,
