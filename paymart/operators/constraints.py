@@ -40,6 +40,22 @@ def require_not_null(df: DataFrame, columns: tuple[str, ...], what: str) -> None
         raise ConstraintViolation(f"{what}: NULL in required columns {bad}")
 
 
+def require_valid(df: DataFrame, key: tuple[str, ...], not_null: tuple[str, ...], what: str) -> None:
+    """Check the primary key and NOT NULL columns of ``df`` in one pass (one shuffle on the
+    key, with the NULL counts carried through it); raise with examples on failure."""
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null]
+    )
+    totals = per_key.agg(
+        F.count_if(F.col("_rows") > 1).alias("_dup_keys"), *[F.sum(f"_null_{c}").alias(c) for c in not_null]
+    ).first()
+    nulls = {c: totals[c] for c in not_null if totals[c]}
+    if nulls:
+        raise ConstraintViolation(f"{what}: NULL in required columns {nulls}")
+    if totals["_dup_keys"]:
+        require_unique(df, key, what)
+
+
 def mart_violations(mart: DataFrame) -> DataFrame:
     """Rows of a mart computation that break its rules: NULL currency, NULL total, or a
     repeated (date_update, currency_from). A row breaking two rules appears once per rule."""

@@ -24,6 +24,11 @@ from paymart.functions.dates import as_date, day_of
 from paymart.schemas import DAY, TableSpec
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A DataFrame with no rows and the given schema, built in the JVM (no Python rows)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """Values of partition ``column`` that hold files under ``path``, from the file listing
     (driver-side metadata; no rows are read)."""
@@ -65,7 +70,7 @@ class PartitionedTable:
         try:
             return self.spark.read.schema(self.stored_schema).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.stored_schema)
+            return empty_frame(self.spark, self.stored_schema)
 
     def rows(self) -> DataFrame:
         """All rows without the partition columns."""
@@ -73,14 +78,17 @@ class PartitionedTable:
 
     # -- writing --------------------------------------------------------------------
     def layout(self, df: DataFrame) -> DataFrame:
-        """Spread rows by partition and spread keys, sorted by partition then sort columns, so
-        each file holds one partition's rows in time order."""
+        """Group rows by partition (and optional spread keys) into tasks of a sensible size,
+        then sort each task by partition and sort columns, so each file holds one
+        partition's rows in time order. The rebalance lets adaptive execution pack small
+        days together and split a large day into several tasks and files of the advisory
+        size, so file size stays bounded whatever the volume of one day."""
         keys = [*self.partition_columns, *self.spread_columns]
-        return df.repartition(*keys).sortWithinPartitions(*self.partition_columns, *self.sort_columns)
+        return df.hint("rebalance", *keys).sortWithinPartitions(*self.partition_columns, *self.sort_columns)
 
     def create(self) -> None:
         """Create the table empty with its declared schema, replacing any previous content."""
-        empty = self.spark.createDataFrame([], self.stored_schema)
+        empty = empty_frame(self.spark, self.stored_schema)
         empty.write.mode("overwrite").partitionBy(*self.partition_columns).parquet(self.path)
 
     def write_all(self, df: DataFrame) -> None:
@@ -118,10 +126,21 @@ class PartitionedTable:
             if key not in written:
                 self.clear(key)
 
+    def write_partitions(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df`` with its rows (rows computed from other
+        tables only; a table is never overwritten from a read of itself)."""
+        (
+            self.layout(df.select(*self.stored_schema.fieldNames()))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_columns)
+            .parquet(self.path)
+        )
+
     def clear(self, values: tuple[str, ...]) -> None:
         """Replace one partition with an empty one (its other partitions are untouched)."""
         sub = "/".join(f"{c}={v}" for c, v in zip(self.partition_columns, values))
-        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/{sub}")
+        empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{sub}")
 
     def _partitions_under(self, path: str) -> set[tuple[str, ...]]:
         try:

@@ -13,6 +13,7 @@ from paymart.operators.cleaning import REASON
 from paymart.plans.staging import stage_batch
 from paymart.plans.warehouse import seeded_warehouse
 from paymart.schemas import CURRENCIES, RATE_COLUMNS, SRC_CURRENCIES, STG_TRANSACTIONS, TRANSACTIONS, TX_COLUMNS
+from paymart.operators.storage import empty_frame
 from paymart.session import new_work_dir
 from paymart.sources import csv_files, extract, landing
 from paymart.sources.tables import read_table
@@ -38,7 +39,7 @@ def csv_export_transactions(spark: SparkSession, base_dir: str, day=EXPORT_TX_DA
     rows = extract_transactions_day(spark, base_dir, day)
     path = new_work_dir(spark, f"csv-transactions-{day}")
     if not csv_files.write_chunks(rows, path):
-        return spark.createDataFrame([], STG_TRANSACTIONS)
+        return empty_frame(spark, STG_TRANSACTIONS)
     return csv_files.read_chunks(spark, path, STG_TRANSACTIONS)
 
 
@@ -47,7 +48,7 @@ def csv_export_currencies(spark: SparkSession, base_dir: str, day=EXPORT_RATE_DA
     rows = extract_currencies_day(spark, base_dir, day)
     path = new_work_dir(spark, f"csv-currencies-{day}")
     if not csv_files.write_chunks(rows, path):
-        return spark.createDataFrame([], SRC_CURRENCIES)
+        return empty_frame(spark, SRC_CURRENCIES)
     return csv_files.read_chunks(spark, path, SRC_CURRENCIES)
 
 

@@ -82,8 +82,6 @@ def stage_batch(
         .parquet(landing)
     )
     batch = wh.spark.read.parquet(landing)
-    rejected = batch.where(F.col(KIND) == "rejected")
-    wh.rejects.write_scratch(_reject_rows(rejected, spec.name, columns), f"{landing}-rejects")
     touched = sorted(as_date(v) for v in partition_values(wh.spark, f"{landing}/{KIND}=kept", DAY))
     result.touched_days = touched
     if touched:
@@ -94,15 +92,15 @@ def stage_batch(
         staged_path = wh.scratch(f"{spec.name}-merged")
         staged = target.write_scratch(merged, staged_path)
         try:
-            constraints.require_not_null(staged, spec.not_null, f"staged {spec.name}")
-            constraints.require_unique(staged, spec.primary_key, f"staged {spec.name}")
+            constraints.require_valid(staged, spec.primary_key, spec.not_null, f"staged {spec.name}")
         except constraints.ConstraintViolation as exc:
             result.error = str(exc)
             log.error("staging %s stopped before publishing: %s", spec.name, exc)
             raise
         target.publish_days(staged_path, touched)
         result.published = True
-    wh.rejects.publish(f"{landing}-rejects")
+    rejected = batch.where(F.col(KIND) == "rejected")
+    wh.rejects.write_partitions(_reject_rows(rejected, spec.name, columns))
     return result
 
 

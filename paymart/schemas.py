@@ -187,7 +187,6 @@ TRANSACTIONS = TableSpec(
     not_null=("operation_id", "transaction_dt", "status"),
     max_lengths={"operation_id": 60, "country": 30, "status": 30, "transaction_type": 30},
     sort_columns=("transaction_dt", "currency_code"),
-    spread_columns=("operation_id",),
 )
 
 CURRENCIES = TableSpec(
@@ -198,7 +197,6 @@ CURRENCIES = TableSpec(
     time_column="date_update",
     not_null=("currency_code", "currency_code_with", "date_update"),
     sort_columns=("date_update", "currency_code"),
-    spread_columns=("currency_code",),
 )
 
 MART = TableSpec(
@@ -209,5 +207,4 @@ MART = TableSpec(
     time_column="date_update",
     not_null=("date_update", "currency_from", "amount_total", "cnt_transactions"),
     sort_columns=("currency_from",),
-    spread_columns=("currency_from",),
 )
