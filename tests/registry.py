@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paymart.plans import file_jobs, jobs, load_reports, mart_reports, operations, quality
+from paymart.plans import analytics, file_jobs, jobs, load_reports, mart_reports, operations, quality
 
 QUERIES = {
     "global_metrics": mart_reports.global_metrics,
@@ -35,6 +35,10 @@ QUERIES = {
     "partitioned_write": jobs.partitioned_write,
     "delete_day": jobs.delete_day,
     "insert_select": jobs.insert_select,
+    "transfer_graph_components": analytics.transfer_graph_components,
+    "approx_global_metrics": analytics.approx_global_metrics,
+    "approx_amount_quantiles": analytics.approx_amount_quantiles,
+    "approx_top_senders": analytics.approx_top_senders,
     "operation_latest_status": operations.operation_latest_status,
     "operation_lifecycle": operations.operation_lifecycle,
     "time_to_done": operations.time_to_done,
