@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paymart.plans import analytics, file_jobs, jobs, load_reports, mart_reports, operations, quality
+from paymart.plans import analytics, file_jobs, jobs, load_reports, mart_reports, models, operations, quality
 
 QUERIES = {
     "global_metrics": mart_reports.global_metrics,
@@ -35,6 +35,8 @@ QUERIES = {
     "partitioned_write": jobs.partitioned_write,
     "delete_day": jobs.delete_day,
     "insert_select": jobs.insert_select,
+    "chargeback_risk_model": models.chargeback_risk_model,
+    "daily_volume_forecast": models.daily_volume_forecast,
     "transfer_graph_components": analytics.transfer_graph_components,
     "approx_global_metrics": analytics.approx_global_metrics,
     "approx_amount_quantiles": analytics.approx_amount_quantiles,
