@@ -101,3 +101,10 @@ def stage_currencies_from_files(spark: SparkSession, base_dir: str) -> DataFrame
     except constraints.ConstraintViolation:
         log.warning("staging from files stopped; the staged table is unchanged")
     return wh.currencies.rows().select(*RATE_COLUMNS)
+
+
+def extract_partitioned(spark: SparkSession, base_dir: str, day=EXPORT_TX_DAY, slices: int = 24) -> DataFrame:
+    """One business day of source transactions read as ``slices`` disjoint time slices, each
+    its own scan with a pushed range (the same plan shape as a sliced JDBC read)."""
+    src = read_table(spark, base_dir, "src_transactions")
+    return extract.extract_sliced(src, "transaction_dt", day, day, slices, TX_COLUMNS)

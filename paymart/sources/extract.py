@@ -60,6 +60,24 @@ def slice_predicates(time_column: str, first, last, slices_per_day: int = 24) ->
     ]
 
 
+def extract_sliced(source: DataFrame, time_column: str, first, last, slices_per_day: int, columns=None) -> DataFrame:
+    """``[first, last]`` of ``source`` as the union of disjoint half-open time slices, each a
+    separate scan with its own pushed range; every row of the range is read exactly once."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    parts = [
+        source.where(
+            (F.col(time_column) >= F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz"))
+            & (F.col(time_column) < F.lit(e.isoformat(sep=" ")).cast("timestamp_ntz"))
+        )
+        for s, e in time_slices(first, last, slices_per_day)
+    ]
+    rows = reduce(DataFrame.unionAll, parts)
+    return rows.select(*columns) if columns else rows
+
+
 def read_jdbc_days(
     spark: SparkSession,
     url: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paymart.plans import analytics, file_jobs, jobs, load_reports, mart_reports, models, operations, quality
+from paymart.plans import analytics, file_jobs, jobs, load_reports, mart_reports, models, operations, quality, steps
 
 QUERIES = {
     "global_metrics": mart_reports.global_metrics,
@@ -35,6 +35,25 @@ QUERIES = {
     "partitioned_write": jobs.partitioned_write,
     "delete_day": jobs.delete_day,
     "insert_select": jobs.insert_select,
+    "table_scan": steps.table_scan,
+    "table_create": steps.table_create,
+    "filter_day": steps.filter_day,
+    "filter_test_accounts": steps.filter_test_accounts,
+    "filter_status": steps.filter_status,
+    "filter_types": steps.filter_types,
+    "filter_usd_rates": steps.filter_usd_rates,
+    "project_rename": steps.project_rename,
+    "group_day_currency": steps.group_day_currency,
+    "amount_total": steps.amount_total,
+    "cnt_transactions": steps.cnt_transactions,
+    "cnt_accounts": steps.cnt_accounts,
+    "avg_per_account": steps.avg_per_account,
+    "format_day": steps.format_day,
+    "parse_day": steps.parse_day,
+    "partition_day": steps.partition_day,
+    "day_of_year": steps.day_of_year,
+    "business_day": steps.business_day,
+    "hash_distribute": steps.hash_distribute,
     "chargeback_risk_model": models.chargeback_risk_model,
     "daily_volume_forecast": models.daily_volume_forecast,
     "transfer_graph_components": analytics.transfer_graph_components,
@@ -63,6 +82,7 @@ QUERIES = {
     "days_to_restate": quality.days_to_restate,
     "pending_business_days": quality.pending_business_days,
     "extract_transactions_day": file_jobs.extract_transactions_day,
+    "extract_partitioned": file_jobs.extract_partitioned,
     "extract_currencies_day": file_jobs.extract_currencies_day,
     "csv_export_transactions": file_jobs.csv_export_transactions,
     "csv_export_currencies": file_jobs.csv_export_currencies,
