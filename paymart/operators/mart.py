@@ -72,10 +72,12 @@ def counted_rows(
     first: DayArg = None,
     last: DayArg = None,
     types: tuple[str, ...] = COUNTED_TYPES,
+    chargebacks: DataFrame | None = None,
 ) -> DataFrame:
-    """Staged rows the mart counts, with ``business_day``; chargebacks come from all of ``tx``,
-    never only from the requested days."""
-    cb = chargeback_operations(tx)
+    """Staged rows the mart counts, with ``business_day``. Chargebacks come from all of
+    ``tx`` (never only from the requested days) unless a maintained set of charged-back
+    operations is given."""
+    cb = chargeback_operations(tx) if chargebacks is None else chargebacks
     rows = restrict_days(tx, "transaction_dt", first, last).where(is_counted(types))
     return with_day(rows.join(cb, "operation_id", "left_anti"))
 
@@ -137,9 +139,11 @@ def aggregate_metrics(usd_rows: DataFrame) -> DataFrame:
     )
 
 
-def global_metrics(tx: DataFrame, rates: DataFrame, first: DayArg = None, last: DayArg = None) -> DataFrame:
+def global_metrics(
+    tx: DataFrame, rates: DataFrame, first: DayArg = None, last: DayArg = None, chargebacks: DataFrame | None = None
+) -> DataFrame:
     """The mart for every day in ``[first, last]`` (all days when both are ``None``)."""
-    counted = counted_rows(tx, first, last).select(
+    counted = counted_rows(tx, first, last, chargebacks=chargebacks).select(
         "business_day", "operation_id", "account_number_from", "currency_code", "amount"
     )
     return aggregate_metrics(with_usd(counted, rates, first, last)).select(*MART_COLUMNS)

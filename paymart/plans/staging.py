@@ -98,6 +98,8 @@ def stage_batch(
             log.error("staging %s stopped before publishing: %s", spec.name, exc)
             raise
         target.publish_days(staged_path, touched)
+        if target is wh.transactions:
+            wh.reindex_chargebacks(staged, touched, wh.scratch("chargeback-index"))
         result.published = True
     rejected = batch.where(F.col(KIND) == "rejected")
     wh.rejects.write_partitions(_reject_rows(rejected, spec.name, columns))

@@ -3,6 +3,8 @@
 * ``transactions/day=.../``  staged transaction events, partitioned by event day;
 * ``currencies/day=.../``    staged exchange rates, partitioned by update day;
 * ``global_metrics/day=.../`` the mart, one partition per business day;
+* ``chargeback_index/day=.../`` operation and time of every staged chargeback event, kept
+  by staging so that a mart refresh reads it instead of scanning all staged history;
 * ``rejected_data/table_name=.../business_day=.../`` quarantined input rows with a reason;
 * ``_scratch/``              each run's own intermediate copies, checked before publishing.
 """
@@ -13,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from paymart.operators.storage import DayTable, PartitionedTable, scratch_path
-from paymart.schemas import CURRENCIES, MART, TRANSACTIONS
+from pyspark.sql import functions as F
+
+from paymart.schemas import CHARGEBACK, CHARGEBACK_EVENTS, CURRENCIES, MART, TRANSACTIONS
 from paymart.session import new_work_dir
 from paymart.sources.tables import read_table
 
@@ -37,6 +41,7 @@ class Warehouse:
         self.transactions = DayTable(spark, f"{self.root}/transactions", TRANSACTIONS)
         self.currencies = DayTable(spark, f"{self.root}/currencies", CURRENCIES)
         self.mart = DayTable(spark, f"{self.root}/global_metrics", MART)
+        self.chargebacks = DayTable(spark, f"{self.root}/chargeback_index", CHARGEBACK_EVENTS)
         self.rejects = PartitionedTable(
             spark, f"{self.root}/rejected_data", REJECT_ROW, REJECT_PARTITIONS, sort_columns=("source_file", "line_no")
         )
@@ -49,8 +54,23 @@ class Warehouse:
         """Store existing staged tables in the day-partitioned layout (a one-time load)."""
         self.transactions.write_all(self.transactions.with_day(transactions))
         self.currencies.write_all(self.currencies.with_day(currencies))
+        self.rebuild_chargeback_index()
         self.mart.create()
 
+    def rebuild_chargeback_index(self) -> None:
+        """Recompute the chargeback index from the whole staged table."""
+        self.chargebacks.write_all(chargeback_events(self.transactions.read()))
+
+    def reindex_chargebacks(self, staged_days: DataFrame, days, scratch: str) -> None:
+        """Replace the index partitions of ``days`` with the chargebacks of ``staged_days``
+        (the new content of those staged days); a day left without any is emptied."""
+        self.chargebacks.write_scratch(chargeback_events(staged_days), scratch)
+        self.chargebacks.publish_days(scratch, days)
+
+    def chargeback_operations(self) -> DataFrame:
+        """Operations with a chargeback event on any staged day."""
+        return self.chargebacks.read().select("operation_id").distinct()
+
     def rejected(self) -> DataFrame:
         """The quarantine, with table name and business day as columns."""
         return self.rejects.read().select(
@@ -58,6 +78,11 @@ class Warehouse:
         )
 
 
+def chargeback_events(staged: DataFrame) -> DataFrame:
+    """Chargeback events (status exactly 'chargeback') of staged rows carrying ``day``."""
+    return staged.where(F.col("status") == CHARGEBACK).select("operation_id", "transaction_dt", "day")
+
+
 def seeded_warehouse(spark: SparkSession, base_dir: str, label: str) -> Warehouse:
     """A new warehouse in a fresh folder under the shared checkpoint folder, holding the
     staged tables found under ``base_dir``."""

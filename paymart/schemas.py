@@ -199,6 +199,16 @@ CURRENCIES = TableSpec(
     sort_columns=("date_update", "currency_code"),
 )
 
+CHARGEBACK_EVENTS = TableSpec(
+    name="chargeback_index",
+    schema=T.StructType([T.StructField("operation_id", T.StringType()), T.StructField("transaction_dt", T.TimestampNTZType())]),
+    primary_key=("operation_id", "transaction_dt"),
+    merge_key=(),
+    time_column="transaction_dt",
+    not_null=("operation_id", "transaction_dt"),
+    sort_columns=("operation_id",),
+)
+
 MART = TableSpec(
     name="global_metrics",
     schema=GLOBAL_METRICS,

@@ -98,8 +98,9 @@ def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int) -> tuple[l
     )
     merged = target.with_day(merge.upsert(current, new_rows, TRANSACTIONS.merge_key))
     staged_path = wh.scratch(f"stream-merged-{batch_id}")
-    target.write_scratch(merged, staged_path)
+    staged = target.write_scratch(merged, staged_path)
     target.publish_days(staged_path, touched)
+    wh.reindex_chargebacks(staged, touched, wh.scratch(f"stream-chargeback-index-{batch_id}"))
     seen.write_partitions(first.withColumn("batch_id", F.lit(batch_id).cast("long")))
     return touched, cb_ops
 

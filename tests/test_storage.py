@@ -72,6 +72,7 @@ def test_refresh_clears_a_day_that_became_empty_and_keeps_others(spark, sf_mid):
         "status", F.lit("chargeback")
     ).withColumn("transaction_dt", F.lit("2025-09-16 12:00:00").cast("timestamp_ntz"))
     wh.transactions.write_partitions(wh.transactions.with_day(cb))
+    wh.rebuild_chargeback_index()
     refresh.refresh_days(wh, [days[1]])
     assert refresh.mart_rows(wh, days[1], days[1]).count() == 0
     assert _same(refresh.mart_rows(wh, days[0], days[0]), other)
@@ -92,3 +93,11 @@ def test_failed_check_publishes_nothing(spark, tmp_path):
     with pytest.raises(constraints.ConstraintViolation):
         staging.stage_transactions(wh, src, "2022-10-01", "2022-10-01")
     assert _files(wh.transactions.path) == before
+
+
+def test_chargeback_index_follows_staging(spark, sf_mid):
+    wh = seeded_warehouse(spark, sf_mid, "t-index")
+    src = read_table(spark, sf_mid, "src_transactions")
+    staging.stage_transactions(wh, src, "2025-10-06", "2025-10-12")
+    expected = wh.transactions.read().where(F.col("status") == "chargeback").select("operation_id", "transaction_dt", "day")
+    assert _same(wh.chargebacks.read(), expected)
