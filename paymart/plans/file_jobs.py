@@ -81,7 +81,7 @@ def _file_batch(lines: DataFrame, table: str, conform) -> DataFrame:
 
 def stage_transactions_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged transactions after staging every landed transaction file."""
-    wh = seeded_warehouse(spark, base_dir, "stage-transactions-files")
+    wh = seeded_warehouse(spark, base_dir, "stage-transactions-files", ("transactions",))
     lines = read_table(spark, base_dir, "landing_lines")
     batch = _file_batch(lines, "transactions", cleaning.conform_transactions)
     try:
@@ -93,7 +93,7 @@ def stage_transactions_from_files(spark: SparkSession, base_dir: str) -> DataFra
 
 def stage_currencies_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged rates after staging every landed rate file."""
-    wh = seeded_warehouse(spark, base_dir, "stage-currencies-files")
+    wh = seeded_warehouse(spark, base_dir, "stage-currencies-files", ("currencies",))
     lines = read_table(spark, base_dir, "landing_lines")
     batch = _file_batch(lines, "currencies", cleaning.conform_currencies)
     try:

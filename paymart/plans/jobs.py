@@ -35,7 +35,7 @@ def _sources(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 def stage_transactions(spark: SparkSession, base_dir: str, first=STAGE_FIRST, last=STAGE_LAST) -> DataFrame:
     """The staged transactions after staging ``[first, last]`` from the source replica; when
     the checks stop the run, the table as it was."""
-    wh = seeded_warehouse(spark, base_dir, "stage-transactions")
+    wh = seeded_warehouse(spark, base_dir, "stage-transactions", ("transactions",))
     src, _ = _sources(spark, base_dir)
     try:
         staging.stage_transactions(wh, src, first, last)
@@ -47,7 +47,7 @@ def stage_transactions(spark: SparkSession, base_dir: str, first=STAGE_FIRST, la
 def stage_currencies(spark: SparkSession, base_dir: str, first=STAGE_FIRST, last=STAGE_LAST) -> DataFrame:
     """The staged rates after staging ``[first, last]`` from the source; unchanged when the
     checks stop the run."""
-    wh = seeded_warehouse(spark, base_dir, "stage-currencies")
+    wh = seeded_warehouse(spark, base_dir, "stage-currencies", ("currencies",))
     _, src = _sources(spark, base_dir)
     try:
         staging.stage_currencies(wh, src, first, last)

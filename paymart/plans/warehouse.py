@@ -50,12 +50,15 @@ class Warehouse:
         """A fresh folder for one step's intermediate table."""
         return scratch_path(self.root, label)
 
-    def seed(self, transactions: DataFrame, currencies: DataFrame) -> None:
-        """Store existing staged tables in the day-partitioned layout (a one-time load)."""
-        self.transactions.write_all(self.transactions.with_day(transactions))
-        self.currencies.write_all(self.currencies.with_day(currencies))
-        self.rebuild_chargeback_index()
-        self.mart.create()
+    def seed(self, transactions: DataFrame | None, currencies: DataFrame | None) -> None:
+        """Store existing staged tables in the day-partitioned layout (a one-time load);
+        either may be omitted when a job does not need it."""
+        if transactions is not None:
+            rows = self.transactions.with_day(transactions)
+            self.transactions.write_all(rows)
+            self.chargebacks.write_all(chargeback_events(rows))
+        if currencies is not None:
+            self.currencies.write_all(self.currencies.with_day(currencies))
 
     def rebuild_chargeback_index(self) -> None:
         """Recompute the chargeback index from the whole staged table."""
@@ -83,9 +86,14 @@ def chargeback_events(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("status") == CHARGEBACK).select("operation_id", "transaction_dt", "day")
 
 
-def seeded_warehouse(spark: SparkSession, base_dir: str, label: str) -> Warehouse:
+def seeded_warehouse(
+    spark: SparkSession, base_dir: str, label: str, tables: tuple[str, ...] = ("transactions", "currencies")
+) -> Warehouse:
     """A new warehouse in a fresh folder under the shared checkpoint folder, holding the
-    staged tables found under ``base_dir``."""
+    staged tables (of ``tables``) found under ``base_dir``."""
     wh = Warehouse(spark, new_work_dir(spark, label))
-    wh.seed(read_table(spark, base_dir, "stg_transactions"), read_table(spark, base_dir, "stg_currencies"))
+    wh.seed(
+        read_table(spark, base_dir, "stg_transactions") if "transactions" in tables else None,
+        read_table(spark, base_dir, "stg_currencies") if "currencies" in tables else None,
+    )
     return wh
