@@ -35,24 +35,25 @@ def upsert_currencies(target: DataFrame, batch: DataFrame, spec: TableSpec = CUR
     return upsert(target, batch, spec.merge_key)
 
 
+def flag_rows(rows: DataFrame, other: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``rows`` with boolean ``name``: some row of ``other`` equals it in ``columns`` (NULLs
+    equal). ``other`` is de-duplicated on ``columns`` first, so the join adds no rows."""
+    keys = other.select(*columns).dropDuplicates(columns).select(
+        *[F.col(c).alias(f"_o_{c}") for c in columns], F.lit(True).alias(name)
+    )
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in columns])
+    return rows.join(keys, cond, "left").select(*rows.columns, F.coalesce(F.col(name), F.lit(False)).alias(name))
+
+
 def merge_match(batch: DataFrame, target: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
     """Each batch row with ``matched`` (the target has a row with its merge key) and
-    ``changed`` (matched, but no such target row equals it in every column)."""
+    ``changed`` (matched, but no such target row equals it in every column). Both flags
+    come from joins with de-duplicated target keys and rows, so a key held by many rows
+    never gathers them in one place."""
     key = list(spec.merge_key)
-    rest = [c for c in spec.columns if c not in key]
-    versions = (
-        target.where(non_null_key(key))
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct(*rest)).alias("_versions"))
-    )
-    joined = batch.join(versions, key, "left")
-    same = F.exists(
-        "_versions",
-        lambda v: reduce(lambda a, b: a & b, [v[c].eqNullSafe(F.col(c)) for c in rest]),
-    )
-    matched = F.col("_versions").isNotNull()
-    return joined.select(
-        *spec.columns,
-        matched.alias("matched"),
-        (matched & ~F.coalesce(same, F.lit(False))).alias("changed"),
+    keys = target.select(*key).where(non_null_key(key)).distinct().withColumn("matched", F.lit(True))
+    with_key = batch.join(keys, key, "left").select(
+        *batch.columns, F.coalesce(F.col("matched"), F.lit(False)).alias("matched")
     )
+    flagged = flag_rows(with_key, target.where(non_null_key(key)), list(spec.columns), "_same")
+    return flagged.select(*spec.columns, "matched", (F.col("matched") & ~F.col("_same")).alias("changed"))

@@ -31,18 +31,24 @@ def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def operation_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per operation: its latest event (latest time; in one second the furthest status),
-    with that event's currency and amount, and the operation's number of events."""
-    tx = _staged(spark, base_dir)
-    w = Window.partitionBy("operation_id").orderBy(
-        F.col("transaction_dt").desc_nulls_last(), _status_rank().desc(), F.col("status").asc_nulls_last()
+    """Per operation: its latest event (latest time; in one second the furthest status, then
+    the smallest status text), with that event's currency and amount, and the operation's
+    number of events. Two aggregations (combined map-side) and a join, so an operation with
+    very many events is never sorted in one task."""
+    tx = _staged(spark, base_dir).withColumn("_rank", _status_rank())
+    best = tx.groupBy("operation_id").agg(
+        F.max(F.struct(F.col("transaction_dt"), F.col("_rank"))).alias("_best"),
+        F.count(F.lit(1)).alias("events"),
     )
-    counted = Window.partitionBy("operation_id")
-    return (
-        tx.withColumn("_n", F.row_number().over(w))
-        .withColumn("events", F.count(F.lit(1)).over(counted))
-        .where(F.col("_n") == 1)
-        .select("operation_id", "status", "transaction_dt", "currency_code", "amount", "events")
+    top = tx.join(best, "operation_id").where(
+        F.col("transaction_dt").eqNullSafe(F.col("_best.transaction_dt")) & (F.col("_rank") == F.col("_best._rank"))
+    )
+    latest = top.groupBy("operation_id", "events").agg(
+        F.min(F.struct("status", "transaction_dt", "currency_code", "amount")).alias("r")
+    )
+    return latest.select(
+        "operation_id", F.col("r.status").alias("status"), F.col("r.transaction_dt").alias("transaction_dt"),
+        F.col("r.currency_code").alias("currency_code"), F.col("r.amount").alias("amount"), "events",
     )
 
 
@@ -67,14 +73,14 @@ def time_to_done(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of first queueing and transaction type: operations that reached 'done' at or
     after being queued, mean and largest seconds from queued to done."""
     tx = _staged(spark, base_dir)
-    per_op = tx.groupBy("operation_id").agg(
-        F.min(F.when(F.col("status") == "queued", F.col("transaction_dt"))).alias("queued_at"),
-        F.collect_list(
-            F.when(F.col("status") == DONE, F.struct(F.col("transaction_dt").alias("t"), F.col("transaction_type").alias("ty")))
-        ).alias("dones"),
+    queued = tx.where(F.col("status") == "queued").groupBy("operation_id").agg(
+        F.min("transaction_dt").alias("queued_at")
+    )
+    dones = tx.where(F.col("status") == DONE).select("operation_id", "transaction_dt", "transaction_type")
+    after = dones.join(queued, "operation_id").where(F.col("transaction_dt") >= F.col("queued_at"))
+    timed = after.groupBy("operation_id", "queued_at").agg(
+        F.min(F.struct(F.col("transaction_dt").alias("t"), F.col("transaction_type").alias("ty"))).alias("_d")
     )
-    done = F.array_min(F.filter("dones", lambda d: d["t"] >= F.col("queued_at")))
-    timed = per_op.where(F.col("queued_at").isNotNull()).withColumn("_d", done).where(F.col("_d").isNotNull())
     secs = F.timestamp_diff("SECOND", F.col("queued_at"), F.col("_d.t"))
     return (
         timed.withColumn("secs", secs)

@@ -14,7 +14,7 @@ from paymart.functions.dates import as_date, round_to_second, within_days
 from paymart.functions.money import to_rate
 from paymart.operators import cleaning, mart
 from paymart.operators.joins import broadcast_if_small
-from paymart.operators.merge import non_null_key
+from paymart.operators.merge import flag_rows, non_null_key
 from paymart.schemas import CHARGEBACK, DOLLAR_CODE, STATUSES, TRANSACTION_TYPES, TRANSACTIONS, TX_COLUMNS
 from paymart.sources.tables import read_table
 
@@ -195,14 +195,11 @@ def stale_staged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     source = _rounded_source(spark, base_dir)
     staged = read_table(spark, base_dir, "stg_transactions")
     key = list(TRANSACTIONS.merge_key)
-    rest = [c for c in TX_COLUMNS if c not in key]
-    versions = (
-        source.where(non_null_key(key))
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct(*rest)).alias("_v"), F.count(F.lit(1)).alias("source_versions"))
-    )
-    same = F.exists("_v", lambda v: reduce(lambda a, b: a & b, [v[c].eqNullSafe(F.col(c)) for c in rest]))
-    return staged.join(versions, key, "inner").where(~same).select(*key, "status", "amount", "source_versions")
+    keyed = source.where(non_null_key(key))
+    versions = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("source_versions"))
+    matched = staged.join(versions, key, "inner")
+    flagged = flag_rows(matched, keyed, list(TX_COLUMNS), "_same")
+    return flagged.where(~F.col("_same")).select(*key, "status", "amount", "source_versions")
 
 
 def reconcile_source_staged(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -114,3 +114,26 @@ def test_row_numbers_start_once_per_group(spark, sf_mid):
     df = load_reports.row_number_by_arrival(spark, sf_mid)
     groups = df.select(*TX_COLUMNS).distinct().count()
     assert df.where("rnum = 1").count() == groups
+
+
+def test_hot_group_of_copies_is_numbered_across_tasks(spark):
+    # Made-up rows: 3,000 copies of one event arriving a second apart, plus a few others.
+    base = dt.datetime(2022, 10, 1, 10)
+    rows = [_row(rep=(base + dt.timedelta(seconds=i)).isoformat(sep=" ")) for i in range(3000)]
+    rows += [_row(op=f"x{i}", rep=(base + dt.timedelta(seconds=i)).isoformat(sep=" ")) for i in range(50)]
+    df = _tx(spark, rows).repartition(8)
+    out = cleaning.number_by_arrival(df)
+    hot = sorted((r.replicated_at, r.rnum) for r in out.where(F.col("operation_id") == "o1").collect())
+    assert [n for _, n in hot] == list(range(1, 3001))
+    assert out.where(F.col("operation_id") != "o1").where("rnum != 1").count() == 0
+    # Without coalescing of small partitions, the copies span several tasks and the
+    # numbering is still one run of 1..3000.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed = df.withColumn("_g", F.xxhash64(*TX_COLUMNS))
+        spread = keyed.repartitionByRange("_g", *TX_COLUMNS, "replicated_at").withColumn("_p", F.spark_partition_id())
+        assert spread.where(F.col("operation_id") == "o1").select("_p").distinct().count() > 1
+        again = cleaning.number_by_arrival(df).where(F.col("operation_id") == "o1")
+        assert [r.rnum for r in sorted(again.collect(), key=lambda r: r.replicated_at)] == list(range(1, 3001))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
