@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,8 +79,8 @@ def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int) -> tuple[l
     fresh = _null_safe_anti(kept, earlier, TX_COLUMNS)
     first = fresh.groupBy(*TX_COLUMNS, DAY).agg(F.min("replicated_at").alias("replicated_at"))
     key = list(TRANSACTIONS.merge_key)
-    latest = F.max("replicated_at").over(Window.partitionBy(*key))
-    survivors = first.withColumn("_latest", F.when(merge.non_null_key(key), latest)).where(
+    latest = first.where(merge.non_null_key(key)).groupBy(*key).agg(F.max("replicated_at").alias("_latest"))
+    survivors = first.join(latest, key, "left").where(
         F.col("_latest").isNull() | (F.col("replicated_at") == F.col("_latest"))
     )
     target: DayTable = wh.transactions
