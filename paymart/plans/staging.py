@@ -82,7 +82,8 @@ def stage_batch(
         .parquet(landing)
     )
     batch = wh.spark.read.parquet(landing)
-    touched = sorted(as_date(v) for v in partition_values(wh.spark, f"{landing}/{KIND}=kept", DAY))
+    kinds = partition_values(wh.spark, landing, KIND)
+    touched = sorted(as_date(v) for v in partition_values(wh.spark, f"{landing}/{KIND}=kept", DAY)) if "kept" in kinds else []
     result.touched_days = touched
     if touched:
         kept = batch.where(F.col(KIND) == "kept").select(*columns)
@@ -101,8 +102,9 @@ def stage_batch(
         if target is wh.transactions:
             wh.reindex_chargebacks(staged, touched, wh.scratch("chargeback-index"))
         result.published = True
-    rejected = batch.where(F.col(KIND) == "rejected")
-    wh.rejects.write_partitions(_reject_rows(rejected, spec.name, columns))
+    if "rejected" in kinds:
+        rejected = batch.where(F.col(KIND) == "rejected")
+        wh.rejects.write_partitions(_reject_rows(rejected, spec.name, columns))
     return result
 
 
