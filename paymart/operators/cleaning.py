@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paymart.functions.dates import round_to_second
 from paymart.functions.money import to_rate
 from paymart.functions.text import too_long
-from paymart.schemas import CURRENCIES, RATE_COLUMNS, TRANSACTIONS, TX_COLUMNS, TableSpec
+from paymart.schemas import RATE_COLUMNS, TRANSACTIONS, TX_COLUMNS, TableSpec
 
 REASON = "reject_reason"
 

@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.functions.dates import as_date, business_day, date_range
+from paymart.functions.dates import as_date, business_day
 from paymart.operators import constraints
 from paymart.plans import refresh, staging
 from paymart.plans.warehouse import Warehouse, seeded_warehouse

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paymart.functions.dates import round_to_second
 from paymart.operators import cleaning, constraints, merge

@@ -4,18 +4,16 @@ which days need to be run again."""
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.functions.dates import as_date, round_to_second, within_days
-from paymart.functions.money import to_rate
-from paymart.operators import cleaning, mart
+from paymart.functions.dates import round_to_second, within_days
+from paymart.operators import mart
 from paymart.operators.joins import broadcast_if_small
 from paymart.operators.merge import flag_rows, non_null_key
-from paymart.schemas import CHARGEBACK, DOLLAR_CODE, STATUSES, TRANSACTION_TYPES, TRANSACTIONS, TX_COLUMNS
+from paymart.schemas import CHARGEBACK, STATUSES, TRANSACTION_TYPES, TRANSACTIONS, TX_COLUMNS
 from paymart.sources.tables import read_table
 
 EXTRACT_LAG_MINUTES = 30

@@ -4,7 +4,6 @@ mart is, how rows are placed). The jobs compose the same operators."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

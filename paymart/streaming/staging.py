@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paymart.functions.dates import partition_day
-from paymart.operators import cleaning, constraints, merge
+from paymart.operators import cleaning, merge
 from paymart.operators.cleaning import REASON
 from paymart.operators.storage import DayTable, PartitionedTable, partition_values
 from paymart.plans import refresh

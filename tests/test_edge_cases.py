@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from paymart.operators.constraints import ConstraintViolation
 from paymart.plans import refresh, staging
