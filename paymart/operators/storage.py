@@ -91,22 +91,26 @@ class PartitionedTable:
         empty = empty_frame(self.spark, self.stored_schema)
         empty.write.mode("overwrite").partitionBy(*self.partition_columns).parquet(self.path)
 
-    def write_all(self, df: DataFrame) -> None:
+    def arrange(self, df: DataFrame, rebalance: bool = True) -> DataFrame:
+        """:meth:`layout`, or only the local sort when ``df`` already comes from files of one
+        partition each (then every task writes the files of its own partition)."""
+        df = df.select(*self.stored_schema.fieldNames())
+        if rebalance:
+            return self.layout(df)
+        return df.sortWithinPartitions(*self.partition_columns, *self.sort_columns)
+
+    def write_all(self, df: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table with ``df`` (which carries the partition columns)."""
-        self.layout(df.select(*self.stored_schema.fieldNames())).write.mode("overwrite").partitionBy(
-            *self.partition_columns
-        ).parquet(self.path)
+        self.arrange(df, rebalance).write.mode("overwrite").partitionBy(*self.partition_columns).parquet(self.path)
 
     def append(self, df: DataFrame) -> None:
         """Append rows, binding columns by name and casting to the declared types."""
         cast = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored_schema.fields])
         self.layout(cast).write.mode("append").partitionBy(*self.partition_columns).parquet(self.path)
 
-    def write_scratch(self, df: DataFrame, scratch: str) -> DataFrame:
+    def write_scratch(self, df: DataFrame, scratch: str, rebalance: bool = True) -> DataFrame:
         """Write ``df`` with this table's layout to a scratch folder and return it read back."""
-        self.layout(df.select(*self.stored_schema.fieldNames())).write.mode("overwrite").partitionBy(
-            *self.partition_columns
-        ).parquet(scratch)
+        self.arrange(df, rebalance).write.mode("overwrite").partitionBy(*self.partition_columns).parquet(scratch)
         return self.spark.read.schema(self.stored_schema).parquet(scratch)
 
     def publish(self, scratch: str, partitions: Iterable[tuple[str, ...]] = ()) -> None:

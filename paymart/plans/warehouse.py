@@ -54,20 +54,21 @@ class Warehouse:
         """Store existing staged tables in the day-partitioned layout (a one-time load);
         either may be omitted when a job does not need it."""
         if transactions is not None:
-            rows = self.transactions.with_day(transactions)
-            self.transactions.write_all(rows)
-            self.chargebacks.write_all(chargeback_events(rows))
+            self.transactions.write_all(self.transactions.with_day(transactions))
+            self.rebuild_chargeback_index()
         if currencies is not None:
             self.currencies.write_all(self.currencies.with_day(currencies))
 
     def rebuild_chargeback_index(self) -> None:
-        """Recompute the chargeback index from the whole staged table."""
-        self.chargebacks.write_all(chargeback_events(self.transactions.read()))
+        """Recompute the chargeback index from the whole staged table. Each staged file holds
+        one day, so the index is written file by file, without a shuffle."""
+        self.chargebacks.write_all(chargeback_events(self.transactions.read()), rebalance=False)
 
     def reindex_chargebacks(self, staged_days: DataFrame, days, scratch: str) -> None:
         """Replace the index partitions of ``days`` with the chargebacks of ``staged_days``
-        (the new content of those staged days); a day left without any is emptied."""
-        self.chargebacks.write_scratch(chargeback_events(staged_days), scratch)
+        (the new day-partitioned content of those staged days, read from its files); a day
+        left without any is emptied."""
+        self.chargebacks.write_scratch(chargeback_events(staged_days), scratch, rebalance=False)
         self.chargebacks.publish_days(scratch, days)
 
     def chargeback_operations(self) -> DataFrame:
