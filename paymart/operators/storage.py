@@ -72,6 +72,19 @@ class PartitionedTable:
         except AnalysisException:
             return empty_frame(self.spark, self.stored_schema)
 
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """Rows whose first partition column has one of ``values``. Only those folders are
+        listed and read (a glob under the base path), so the cost does not grow with the
+        number of other partitions."""
+        wanted = sorted({str(v) for v in values})
+        if not wanted:
+            return empty_frame(self.spark, self.stored_schema)
+        pattern = f"{self.path}/{self.partition_columns[0]}={{{','.join(wanted)}}}"
+        try:
+            return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(pattern)
+        except AnalysisException:
+            return empty_frame(self.spark, self.stored_schema)
+
     def rows(self) -> DataFrame:
         """All rows without the partition columns."""
         return self.read().select(*self.schema.fieldNames())
@@ -178,9 +191,8 @@ class DayTable(PartitionedTable):
         return df.withColumn(DAY, day_of(self.spec.time_column))
 
     def read_days(self, days: Iterable[dt.date]) -> DataFrame:
-        """Rows of the given days only (partition pruning)."""
-        wanted = sorted({as_date(d) for d in days})
-        return self.read().where(F.col(DAY).isin(wanted) if wanted else F.lit(False))
+        """Rows of the given days only; only those day folders are listed and read."""
+        return self.read_partitions(as_date(d).isoformat() for d in days)
 
     def stored_days(self) -> set[dt.date]:
         return {as_date(v[0]) for v in self.stored_partitions()}

@@ -75,7 +75,7 @@ def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int) -> tuple[l
     days = [F.lit(d).cast("date") for d in touched]
     kept = batch.where((F.col("row_kind") == "kept")).select(*TX_COLUMNS, "replicated_at", DAY)
     seen = seen_table(wh)
-    earlier = seen.read().where(F.col(DAY).isin(days) & (F.col("batch_id") != batch_id))
+    earlier = seen.read_partitions(touched).where(F.col("batch_id") != batch_id)
     fresh = _null_safe_anti(kept, earlier, TX_COLUMNS)
     first = fresh.groupBy(*TX_COLUMNS, DAY).agg(F.min("replicated_at").alias("replicated_at"))
     key = list(TRANSACTIONS.merge_key)
@@ -84,7 +84,7 @@ def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int) -> tuple[l
         F.col("_latest").isNull() | (F.col("replicated_at") == F.col("_latest"))
     )
     target: DayTable = wh.transactions
-    current = target.read().where(F.col(DAY).isin(days)).select(*TX_COLUMNS)
+    current = target.read_days(touched).select(*TX_COLUMNS)
     new_rows = survivors.select(*TX_COLUMNS)
     replaced = current.join(new_rows.select(*key).where(merge.non_null_key(key)).distinct(), key, "left_semi")
     cb_ops = wh.scratch(f"stream-chargeback-ops-{batch_id}")
