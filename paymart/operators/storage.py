@@ -51,6 +51,7 @@ class PartitionedTable:
         partition_columns: tuple[T.StructField, ...],
         sort_columns: tuple[str, ...] = (),
         spread_columns: tuple[str, ...] = (),
+        bloom_columns: tuple[str, ...] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -59,6 +60,11 @@ class PartitionedTable:
         self.partition_columns = tuple(f.name for f in partition_columns)
         self.sort_columns = sort_columns
         self.spread_columns = spread_columns
+        # Parquet bloom filters on these columns let point lookups skip row groups; adaptive
+        # sizing fits each filter to the distinct values actually written.
+        self.write_options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_columns}
+        if bloom_columns:
+            self.write_options["parquet.bloom.filter.adaptive.enabled"] = "true"
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -114,16 +120,22 @@ class PartitionedTable:
 
     def write_all(self, df: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table with ``df`` (which carries the partition columns)."""
-        self.arrange(df, rebalance).write.mode("overwrite").partitionBy(*self.partition_columns).parquet(self.path)
+        self.arrange(df, rebalance).write.mode("overwrite").options(**self.write_options).partitionBy(
+            *self.partition_columns
+        ).parquet(self.path)
 
     def append(self, df: DataFrame) -> None:
         """Append rows, binding columns by name and casting to the declared types."""
         cast = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored_schema.fields])
-        self.layout(cast).write.mode("append").partitionBy(*self.partition_columns).parquet(self.path)
+        self.layout(cast).write.mode("append").options(**self.write_options).partitionBy(
+            *self.partition_columns
+        ).parquet(self.path)
 
     def write_scratch(self, df: DataFrame, scratch: str, rebalance: bool = True) -> DataFrame:
         """Write ``df`` with this table's layout to a scratch folder and return it read back."""
-        self.arrange(df, rebalance).write.mode("overwrite").partitionBy(*self.partition_columns).parquet(scratch)
+        self.arrange(df, rebalance).write.mode("overwrite").options(**self.write_options).partitionBy(
+            *self.partition_columns
+        ).parquet(scratch)
         return self.spark.read.schema(self.stored_schema).parquet(scratch)
 
     def publish(self, scratch: str, partitions: Iterable[tuple[str, ...]] = ()) -> None:
@@ -133,6 +145,7 @@ class PartitionedTable:
         (
             staged.sortWithinPartitions(*self.partition_columns, *self.sort_columns)
             .write.mode("overwrite")
+            .options(**self.write_options)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_columns)
             .parquet(self.path)
@@ -183,6 +196,7 @@ class DayTable(PartitionedTable):
             (T.StructField(DAY, T.DateType()),),
             sort_columns=spec.sort_columns,
             spread_columns=spec.spread_columns,
+            bloom_columns=spec.bloom_columns,
         )
         self.spec = spec
 

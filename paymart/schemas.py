@@ -172,6 +172,7 @@ class TableSpec:
     max_lengths: dict[str, int] = field(default_factory=dict)
     sort_columns: tuple[str, ...] = ()
     spread_columns: tuple[str, ...] = ()
+    bloom_columns: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -187,6 +188,7 @@ TRANSACTIONS = TableSpec(
     not_null=("operation_id", "transaction_dt", "status"),
     max_lengths={"operation_id": 60, "country": 30, "status": 30, "transaction_type": 30},
     sort_columns=("transaction_dt", "currency_code"),
+    bloom_columns=("operation_id",),
 )
 
 CURRENCIES = TableSpec(

@@ -27,6 +27,9 @@ from paymart.schemas import CHARGEBACK, DAY, STG_TRANSACTIONS, TRANSACTIONS, TX_
 
 log = logging.getLogger(__name__)
 
+# Most charged-back operation ids looked up by a pushed IN filter; beyond it, a semi join.
+LOOKUP_LIMIT = 10_000
+
 SEEN_PARTITIONS = (T.StructField(DAY, T.DateType()), T.StructField("batch_id", T.LongType()))
 
 
@@ -111,14 +114,15 @@ def affected_mart_days(wh: Warehouse, touched: list, cb_ops: str | None) -> list
     if not touched:
         return []
     charged = wh.spark.read.schema("operation_id string").parquet(cb_ops)
-    days = (
-        wh.transactions.rows()
-        .join(charged, "operation_id", "left_semi")
-        .select(F.col("transaction_dt").cast("date").alias("d"))
-        .distinct()
-        .collect()
-    )
-    return sorted(set(touched) | {r.d.isoformat() for r in days})
+    staged = wh.transactions.read().select("operation_id", DAY)
+    if charged.count() <= LOOKUP_LIMIT:
+        # A short id list is pushed to the scan, where bloom filters skip row groups.
+        ids = [r.operation_id for r in charged.collect()]
+        hits = staged.where(F.col("operation_id").isin(ids)) if ids else staged.limit(0)
+    else:
+        hits = staged.join(charged, "operation_id", "left_semi")
+    days = hits.select(DAY).distinct().collect()
+    return sorted(set(touched) | {r[DAY].isoformat() for r in days})
 
 
 def start_staging(
