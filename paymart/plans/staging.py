@@ -22,6 +22,7 @@ from paymart.operators.cleaning import REASON
 from paymart.operators.storage import DayTable, partition_values
 from paymart.plans.warehouse import Warehouse
 from paymart.schemas import CURRENCIES, DAY, RATE_COLUMNS, TRANSACTIONS, TX_COLUMNS, TableSpec
+from paymart.sources import csv_files, landing
 from paymart.sources.extract import extract_days
 
 log = logging.getLogger(__name__)
@@ -120,3 +121,23 @@ def stage_currencies(wh: Warehouse, source: DataFrame, first, last) -> StageResu
     batch = extract_days(source, "date_update", first, last, RATE_COLUMNS)
     conformed = cleaning.conform_currencies(batch.withColumn("_raw_dt", F.col("date_update")))
     return stage_batch(wh, wh.currencies, CURRENCIES, conformed, F.col("_raw_dt").cast("date"))
+
+
+def stage_csv_files(wh: Warehouse, path: str, table: str, business_day) -> StageResult:
+    """Stage CSV chunk files of ``table`` landed under ``path`` for ``business_day``: parse
+    with the strict field rules (malformed records go to quarantine with the raw text),
+    then conform, de-duplicate and upsert as for the replica."""
+    parsed = wh.spark.read.parquet(_persist(wh, csv_files.load_chunks(wh.spark, path, table), f"{table}-files"))
+    if table == "transactions":
+        conformed, target, spec = cleaning.conform_transactions(parsed), wh.transactions, TRANSACTIONS
+    else:
+        conformed, target, spec = cleaning.conform_currencies(parsed), wh.currencies, CURRENCIES
+    conformed = conformed.withColumn(REASON, F.coalesce(F.col(landing.PARSE_REASON), F.col(REASON)))
+    return stage_batch(wh, target, spec, conformed, F.lit(as_date(business_day)))
+
+
+def _persist(wh: Warehouse, df: DataFrame, label: str) -> str:
+    """Write ``df`` once to the run's scratch folder, so later steps read the full parse."""
+    path = wh.scratch(label)
+    df.write.mode("overwrite").parquet(path)
+    return path

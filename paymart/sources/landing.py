@@ -60,26 +60,33 @@ def _valid(raw: Column, kind: str, spark_type: str) -> Column:
     return raw.rlike(pattern) & raw.try_cast(spark_type).isNotNull()
 
 
-def parse_records(lines: DataFrame, table: str) -> DataFrame:
-    """Data records of ``table`` (header records, ``line_no`` 1, skipped) with their typed
-    fields and ``parse_reason`` (NULL when the record parsed). Landing columns are kept."""
+def string_schema(table: str) -> str:
+    """DDL of ``table``'s fields, all as text, plus the corrupt-record column."""
+    return ", ".join(f"`{name}` STRING" for name, _, _ in LAYOUTS[table]) + f", `{CORRUPT}` STRING"
+
+
+def type_fields(tokens: DataFrame, table: str, fields: str, keep: list[str]) -> DataFrame:
+    """From a struct column ``fields`` of text fields (and the corrupt-record marker), the
+    typed fields and ``parse_reason`` (NULL when every rule passes), plus ``keep`` columns."""
     layout = LAYOUTS[table]
-    ddl = ", ".join(f"`{name}` STRING" for name, _, _ in layout) + f", `{CORRUPT}` STRING"
-    records = lines.where((F.col("table_name") == table) & (F.col("line_no") > 1))
-    tokens = records.withColumn("_fields", F.from_csv(F.col("line_text"), ddl, CSV_OPTIONS))
-    checks = [(F.col(f"_fields.{CORRUPT}").isNotNull(), f"expected {len(layout)} fields")]
+    checks = [(F.col(f"{fields}.{CORRUPT}").isNotNull(), f"expected {len(layout)} fields")]
     for name, kind, spark_type in layout:
-        raw = F.col(f"_fields.{name}")
+        raw = F.col(f"{fields}.{name}")
         checks.append((raw.isNotNull() & ~_valid(raw, kind, spark_type), f"bad {kind} in {name}"))
     reason = F.concat_ws("; ", *[F.when(c, F.lit(t)) for c, t in checks])
     typed = [
-        F.when(F.col(PARSE_REASON).isNull(), F.col(f"_fields.{name}").try_cast(spark_type)).alias(name)
+        F.when(F.col(PARSE_REASON).isNull(), F.col(f"{fields}.{name}").try_cast(spark_type)).alias(name)
         for name, _, spark_type in layout
     ]
-    return (
-        tokens.withColumn(PARSE_REASON, F.when(reason != "", reason))
-        .select(*lines.columns, *typed, PARSE_REASON)
-    )
+    return tokens.withColumn(PARSE_REASON, F.when(reason != "", reason)).select(*keep, *typed, PARSE_REASON)
+
+
+def parse_records(lines: DataFrame, table: str) -> DataFrame:
+    """Data records of ``table`` (header records, ``line_no`` 1, skipped) with their typed
+    fields and ``parse_reason`` (NULL when the record parsed). Landing columns are kept."""
+    records = lines.where((F.col("table_name") == table) & (F.col("line_no") > 1))
+    tokens = records.withColumn("_fields", F.from_csv(F.col("line_text"), string_schema(table), CSV_OPTIONS))
+    return type_fields(tokens, table, "_fields", list(lines.columns))
 
 
 def parsed_rows(lines: DataFrame, table: str) -> DataFrame:

@@ -107,3 +107,20 @@ def test_rounding_over_midnight_stages_under_the_next_day(spark):
     staging.stage_transactions(wh, _src(spark, [("a", 1, 2, 430, "done", "sbp_incoming", 5, "2022-10-01 23:59:59.600")]), DAY, DAY)
     days = [r.day for r in wh.transactions.read().collect()]
     assert days == [dt.date(2022, 10, 2)]
+
+
+def test_stage_from_csv_files_quarantines_malformed_records(spark, tmp_path):
+    import os
+
+    wh = _empty_wh(spark)
+    path = str(tmp_path / "landed")
+    os.makedirs(path)
+    # A made-up landed file: one good record, one with a bad amount.
+    with open(os.path.join(path, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("operation_id,account_number_from,account_number_to,currency_code,country,status,transaction_type,amount,transaction_dt\n")
+        fh.write("a,1,2,430,x,done,sbp_incoming,5,2022-10-01 10:00:00.400\n")
+        fh.write("b,1,2,430,x,done,sbp_incoming,n/a,2022-10-01 11:00:00\n")
+    staging.stage_csv_files(wh, path, "transactions", DAY)
+    assert _rows(wh) == [("a", "done", 5)]
+    rej = wh.rejected().collect()
+    assert len(rej) == 1 and rej[0].raw_record.startswith("b,") and "amount" in rej[0].reason

@@ -84,3 +84,25 @@ def test_csv_chunks_have_headers_and_bounded_rows(spark, tmp_path):
     assert total == 2500
     assert not csv_files.write_chunks(df.limit(0), str(tmp_path / "empty"))
     assert not os.path.exists(str(tmp_path / "empty"))
+
+
+def test_load_chunk_files_round_trip_and_rejects(spark, sf_mid, tmp_path):
+    from paymart.sources import extract
+
+    src = read_table(spark, sf_mid, "src_transactions")
+    day = extract.extract_transactions_day(src, "2025-10-08")
+    path = str(tmp_path / "chunks")
+    csv_files.write_chunks(day, path)
+    # A made-up malformed file next to the good ones: a bad amount and a short record.
+    with open(os.path.join(path, "part-bad.csv"), "w", encoding="utf-8") as fh:
+        fh.write("operation_id,account_number_from,account_number_to,currency_code,country,status,transaction_type,amount,transaction_dt\n")
+        fh.write("z1,1,2,420,x,done,sbp_incoming,n/a,2025-10-08 10:00:00\n")
+        fh.write("z2,1,2,420,x,done\n")
+    loaded = csv_files.load_chunks(spark, path, "transactions")
+    out = str(tmp_path / "loaded")
+    loaded.write.parquet(out)
+    loaded = spark.read.parquet(out)
+    good = loaded.where("parse_reason IS NULL").drop("source_file", "raw_record", "parse_reason")
+    assert good.exceptAll(day).count() == 0 and day.exceptAll(good).count() == 0
+    bad = sorted(r.raw_record.split(",")[0] for r in loaded.where("parse_reason IS NOT NULL").collect())
+    assert bad == ["z1", "z2"]
