@@ -57,10 +57,12 @@ def stage_currencies(spark: SparkSession, base_dir: str, first=STAGE_FIRST, last
 
 
 def refresh_global_metrics(spark: SparkSession, base_dir: str, day=REFRESH_DAY) -> DataFrame:
-    """The stored mart rows of ``day`` after restating that day from the staged tables."""
-    wh = seeded_warehouse(spark, base_dir, "refresh")
+    """The stored mart rows of ``day`` after restating that day from the staged tables
+    under ``base_dir`` into a new mart."""
+    wh = Warehouse(spark, new_work_dir(spark, "refresh"))
+    tx, rates = read_table(spark, base_dir, "stg_transactions"), read_table(spark, base_dir, "stg_currencies")
     try:
-        refresh.refresh_days(wh, [as_date(day)], strict=True)
+        refresh.refresh_days(wh, [as_date(day)], strict=True, transactions=tx, rates=rates)
     except constraints.ConstraintViolation:
         log.warning("refresh of %s stopped; the mart is unchanged", day)
     return refresh.mart_rows(wh, day, day)
