@@ -132,10 +132,9 @@ class PartitionedTable:
         ).parquet(self.path)
 
     def write_scratch(self, df: DataFrame, scratch: str, rebalance: bool = True) -> DataFrame:
-        """Write ``df`` with this table's layout to a scratch folder and return it read back."""
-        self.arrange(df, rebalance).write.mode("overwrite").options(**self.write_options).partitionBy(
-            *self.partition_columns
-        ).parquet(scratch)
+        """Write ``df`` with this table's layout to a scratch folder and return it read back
+        (without bloom filters: a scratch copy is read whole, never looked up)."""
+        self.arrange(df, rebalance).write.mode("overwrite").partitionBy(*self.partition_columns).parquet(scratch)
         return self.spark.read.schema(self.stored_schema).parquet(scratch)
 
     def publish(self, scratch: str, partitions: Iterable[tuple[str, ...]] = ()) -> None:
