@@ -1,22 +1,24 @@
 """The daily jobs run end to end over the tables stored under ``base_dir``.
 
 Each function builds a new warehouse in a fresh folder under the shared checkpoint folder,
-loads the staged tables found under ``base_dir`` into it, runs one job against the source
-tables found there, and returns the resulting stored table read back.
+loads the staged tables found under ``base_dir`` into it (only the days a run can touch,
+when the function reports the mart), runs one job against the source tables found there,
+and returns the resulting stored table read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.functions.dates import as_date, business_day
+from paymart.functions.dates import as_date, business_day, date_range
 from paymart.operators import constraints
 from paymart.plans import refresh, staging
 from paymart.plans.warehouse import Warehouse, seeded_warehouse
-from paymart.session import new_work_dir
 from paymart.schemas import MART_COLUMNS, RATE_COLUMNS, TX_COLUMNS
+from paymart.session import new_work_dir
 from paymart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,23 +70,31 @@ def refresh_global_metrics(spark: SparkSession, base_dir: str, day=REFRESH_DAY)
     return refresh.mart_rows(wh, day, day)
 
 
+def _run_days(first, last) -> list:
+    """Days a staging run of ``[first, last]`` can touch: rounding to the second moves an
+    event at most into the next day."""
+    return date_range(first, as_date(last) + dt.timedelta(days=1))
+
+
 def backfill(spark: SparkSession, base_dir: str, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
-    """The stored mart rows of ``[first, last]`` after staging and restating the range."""
-    wh = seeded_warehouse(spark, base_dir, "backfill")
+    """The stored mart rows of ``[first, last]`` after staging and restating the range. The
+    new warehouse holds only the staged days the run can touch (and every chargeback)."""
+    wh = seeded_warehouse(spark, base_dir, "backfill", days=_run_days(first, last))
     src_tx, src_cur = _sources(spark, base_dir)
     refresh.backfill(wh, src_tx, src_cur, first, last)
     return refresh.mart_rows(wh, first, last)
 
 
 def daily_run(spark: SparkSession, base_dir: str, logical_date=LOGICAL_DATE) -> DataFrame:
-    """The stored mart rows of the business day after the scheduled run of ``logical_date``."""
-    wh = seeded_warehouse(spark, base_dir, "daily-run")
+    """The stored mart rows of the business day after the scheduled run of ``logical_date``.
+    The new warehouse holds only the staged days the run can touch (and every chargeback)."""
+    day = business_day(logical_date)
+    wh = seeded_warehouse(spark, base_dir, "daily-run", days=_run_days(day, day))
     src_tx, src_cur = _sources(spark, base_dir)
     try:
         refresh.daily_run(wh, src_tx, src_cur, logical_date)
     except constraints.ConstraintViolation:
         log.warning("daily run of %s stopped; the mart is unchanged", logical_date)
-    day = business_day(logical_date)
     return refresh.mart_rows(wh, day, day)
 
 

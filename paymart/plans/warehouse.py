@@ -50,14 +50,22 @@ class Warehouse:
         """A fresh folder for one step's intermediate table."""
         return scratch_path(self.root, label)
 
-    def seed(self, transactions: DataFrame | None, currencies: DataFrame | None) -> None:
+    def seed(self, transactions: DataFrame | None, currencies: DataFrame | None, days=None) -> None:
         """Store existing staged tables in the day-partitioned layout (a one-time load);
-        either may be omitted when a job does not need it."""
+        either may be omitted when a job does not need it. With ``days``, only the staged
+        rows of those days are stored, while the chargeback index still covers every day;
+        that is enough for runs that touch only those days and report the mart."""
         if transactions is not None:
-            self.transactions.write_all(self.transactions.with_day(transactions))
-            self.rebuild_chargeback_index()
+            if days is None:
+                self.transactions.write_all(self.transactions.with_day(transactions))
+                self.rebuild_chargeback_index()
+            else:
+                rows = self.transactions.with_day(transactions)
+                self.transactions.write_all(rows.where(F.col("day").isin(list(days))))
+                self.chargebacks.write_all(chargeback_events(rows))
         if currencies is not None:
-            self.currencies.write_all(self.currencies.with_day(currencies))
+            rates = self.currencies.with_day(currencies)
+            self.currencies.write_all(rates if days is None else rates.where(F.col("day").isin(list(days))))
 
     def rebuild_chargeback_index(self) -> None:
         """Recompute the chargeback index from the whole staged table. Each staged file holds
@@ -88,13 +96,19 @@ def chargeback_events(staged: DataFrame) -> DataFrame:
 
 
 def seeded_warehouse(
-    spark: SparkSession, base_dir: str, label: str, tables: tuple[str, ...] = ("transactions", "currencies")
+    spark: SparkSession,
+    base_dir: str,
+    label: str,
+    tables: tuple[str, ...] = ("transactions", "currencies"),
+    days=None,
 ) -> Warehouse:
     """A new warehouse in a fresh folder under the shared checkpoint folder, holding the
-    staged tables (of ``tables``) found under ``base_dir``."""
+    staged tables (of ``tables``, and only ``days`` of them when given) found under
+    ``base_dir``."""
     wh = Warehouse(spark, new_work_dir(spark, label))
     wh.seed(
         read_table(spark, base_dir, "stg_transactions") if "transactions" in tables else None,
         read_table(spark, base_dir, "stg_currencies") if "currencies" in tables else None,
+        days=days,
     )
     return wh
