@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paymart.functions.dates import as_date, business_day, date_range
 from paymart.operators import constraints
@@ -34,28 +35,46 @@ def _sources(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "src_transactions"), read_table(spark, base_dir, "src_currencies")
 
 
+def _run_days(first, last) -> list:
+    """Days a staging run of ``[first, last]`` can touch: rounding to the second moves an
+    event at most into the next day."""
+    return date_range(first, as_date(last) + dt.timedelta(days=1))
+
+
+def _with_other_days(given: DataFrame, stored, days: list, time_column: str, columns) -> DataFrame:
+    """The whole staged table: given rows of every day not held in ``stored``, plus the
+    stored rows of ``days`` (which the run may have rewritten)."""
+    keep = given.where(~F.coalesce(F.col(time_column).cast("date").isin(days), F.lit(False)))
+    return keep.select(*columns).unionByName(stored.read_days(days).select(*columns))
+
+
 def stage_transactions(spark: SparkSession, base_dir: str, first=STAGE_FIRST, last=STAGE_LAST) -> DataFrame:
     """The staged transactions after staging ``[first, last]`` from the source replica; when
-    the checks stop the run, the table as it was."""
-    wh = seeded_warehouse(spark, base_dir, "stage-transactions", ("transactions",))
+    the checks stop the run, the table as it was. The new store holds only the days the run
+    can touch; the other days are the given staged rows."""
+    days = _run_days(first, last)
+    wh = seeded_warehouse(spark, base_dir, "stage-transactions", ("transactions",), days=days)
     src, _ = _sources(spark, base_dir)
     try:
         staging.stage_transactions(wh, src, first, last)
     except constraints.ConstraintViolation:
         log.warning("staging stopped; the staged table is unchanged")
-    return wh.transactions.rows().select(*TX_COLUMNS)
+    given = read_table(spark, base_dir, "stg_transactions")
+    return _with_other_days(given, wh.transactions, days, "transaction_dt", TX_COLUMNS)
 
 
 def stage_currencies(spark: SparkSession, base_dir: str, first=STAGE_FIRST, last=STAGE_LAST) -> DataFrame:
     """The staged rates after staging ``[first, last]`` from the source; unchanged when the
-    checks stop the run."""
-    wh = seeded_warehouse(spark, base_dir, "stage-currencies", ("currencies",))
+    checks stop the run. The new store holds only the days the run can touch."""
+    days = _run_days(first, last)
+    wh = seeded_warehouse(spark, base_dir, "stage-currencies", ("currencies",), days=days)
     _, src = _sources(spark, base_dir)
     try:
         staging.stage_currencies(wh, src, first, last)
     except constraints.ConstraintViolation:
         log.warning("staging stopped; the staged table is unchanged")
-    return wh.currencies.rows().select(*RATE_COLUMNS)
+    given = read_table(spark, base_dir, "stg_currencies")
+    return _with_other_days(given, wh.currencies, days, "date_update", RATE_COLUMNS)
 
 
 def refresh_global_metrics(spark: SparkSession, base_dir: str, day=REFRESH_DAY) -> DataFrame:
@@ -70,12 +89,6 @@ def refresh_global_metrics(spark: SparkSession, base_dir: str, day=REFRESH_DAY)
     return refresh.mart_rows(wh, day, day)
 
 
-def _run_days(first, last) -> list:
-    """Days a staging run of ``[first, last]`` can touch: rounding to the second moves an
-    event at most into the next day."""
-    return date_range(first, as_date(last) + dt.timedelta(days=1))
-
-
 def backfill(spark: SparkSession, base_dir: str, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
     """The stored mart rows of ``[first, last]`` after staging and restating the range. The
     new warehouse holds only the staged days the run can touch (and every chargeback)."""
