@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -84,6 +85,13 @@ def stage_batch(
     )
     batch = wh.spark.read.parquet(landing)
     kinds = partition_values(wh.spark, landing, KIND)
+    quarantine = None
+    if "rejected" in kinds:
+        # Rejects depend only on the landed batch: write them while the merge runs.
+        rejected = batch.where(F.col(KIND) == "rejected")
+        pool = ThreadPoolExecutor(max_workers=1)
+        quarantine = pool.submit(wh.rejects.write_partitions, _reject_rows(rejected, spec.name, columns))
+        pool.shutdown(wait=False)
     touched = sorted(as_date(v) for v in partition_values(wh.spark, f"{landing}/{KIND}=kept", DAY)) if "kept" in kinds else []
     result.touched_days = touched
     if touched:
@@ -98,14 +106,15 @@ def stage_batch(
         except constraints.ConstraintViolation as exc:
             result.error = str(exc)
             log.error("staging %s stopped before publishing: %s", spec.name, exc)
+            if quarantine is not None:
+                quarantine.result()
             raise
         target.publish_days(staged_path, touched)
         if target is wh.transactions:
             wh.reindex_chargebacks(staged, touched, wh.scratch("chargeback-index"))
         result.published = True
-    if "rejected" in kinds:
-        rejected = batch.where(F.col(KIND) == "rejected")
-        wh.rejects.write_partitions(_reject_rows(rejected, spec.name, columns))
+    if quarantine is not None:
+        quarantine.result()
     return result
 
 
