@@ -106,3 +106,50 @@ def test_load_chunk_files_round_trip_and_rejects(spark, sf_mid, tmp_path):
     assert good.exceptAll(day).count() == 0 and day.exceptAll(good).count() == 0
     bad = sorted(r.raw_record.split(",")[0] for r in loaded.where("parse_reason IS NOT NULL").collect())
     assert bad == ["z1", "z2"]
+
+
+def test_csv_chunks_keep_text_exactly(spark, tmp_path):
+    import random
+
+    from paymart.schemas import STG_TRANSACTIONS
+
+    rng = random.Random(5)
+    alphabet = list('ab ,"\n\r\t;éåßø€漢') + ["\\", "'"]
+    tricky = ['x,"y"', ' lead', 'trail ', '"', '""', 'a\nb', 'a\r\nb', 'é ø ß', ',', ' , ', '\\"', "end\\"]
+    texts = tricky + ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12))) for _ in range(300)]
+    ts = dt.datetime(2025, 10, 8, 1, 2, 3, 456789)
+    rows = [(f"op{i}", i, None, 420, t, "done", t[::-1], -i, ts) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, STG_TRANSACTIONS)
+    path = str(tmp_path / "tricky")
+    csv_files.write_chunks(df.repartition(3), path, max_rows=100)
+    back = csv_files.read_chunks(spark, path, STG_TRANSACTIONS)
+    got = {r.operation_id: r for r in back.collect()}
+    assert len(got) == len(rows)
+    for op, i, _, cur, country, status, ttype, amount, t in rows:
+        r = got[op]
+        assert (r.account_number_from, r.account_number_to, r.currency_code, r.amount, r.transaction_dt) == (i, None, cur, amount, t)
+        assert r.country == country and r.transaction_type == ttype, (repr(country), repr(r.country))
+
+
+def test_landed_records_written_by_a_csv_writer_parse_back(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(9)
+    alphabet = list('ab ,"\n;éø€') + ["'"]
+    rows, records = [], []
+    for i in range(200):
+        country = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 10)))
+        row = [f"op{i}", str(i), "", "420", country, "done", "sbp_incoming", str(-i), "2025-10-06 10:00:00.5"]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(row)
+        records.append(buf.getvalue())
+        rows.append((f"op{i}", country))
+    lines = _lines(spark, "transactions", records)
+    parsed = {r.operation_id: r for r in landing.parsed_rows(lines, "transactions").collect()}
+    assert len(parsed) == len(rows)
+    for op, country in rows:
+        assert parsed[op].country == country
+        assert parsed[op].account_number_to is None
+        assert parsed[op].transaction_dt == dt.datetime(2025, 10, 6, 10, 0, 0, 500000)
