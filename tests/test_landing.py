@@ -153,3 +153,104 @@ def test_landed_records_written_by_a_csv_writer_parse_back(spark):
         assert parsed[op].country == country
         assert parsed[op].account_number_to is None
         assert parsed[op].transaction_dt == dt.datetime(2025, 10, 6, 10, 0, 0, 500000)
+
+
+def _brute_force_parse(text, layout):
+    """Independent parse of one record with Python's csv module and the same field rules."""
+    import csv
+    import io
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    records = list(csv.reader(io.StringIO(text, newline="")))
+    if len(records) != 1 or len(records[0]) != len(layout):
+        return None
+    out = []
+    for raw, (name, kind, _) in zip(records[0], layout):
+        if raw == "":
+            out.append(None)
+            continue
+        if kind == "text":
+            out.append(raw)
+        elif kind == "whole":
+            if not re.fullmatch(r"[+-]?[0-9]+", raw) or not -(2**63) <= int(raw) < 2**63:
+                return None
+            out.append(int(raw))
+        elif kind == "timestamp":
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", raw):
+                return None
+            try:
+                out.append(dt.datetime.fromisoformat(raw))
+            except ValueError:
+                return None
+        else:
+            if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,6})?", raw):
+                return None
+            try:
+                d = Decimal(raw)
+            except InvalidOperation:
+                return None
+            if abs(d) >= Decimal(10) ** 6:
+                return None
+            out.append(d)
+    return tuple(out)
+
+
+def test_parser_matches_a_brute_force_parse(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        lines = read_table(spark, os.path.join(data_root, folder), "landing_lines")
+        records = lines.where("line_no > 1").collect()
+        for table, layout in landing.LAYOUTS.items():
+            names = [n for n, _, _ in layout]
+            want = {}
+            for r in records:
+                if r.table_name == table:
+                    parsed = _brute_force_parse(r.line_text, layout)
+                    if parsed is not None:
+                        want[(r.source_file, r.line_no)] = parsed
+            got = {(r.source_file, r.line_no): tuple(r[n] for n in names) for r in landing.parsed_rows(lines, table).collect()}
+            assert got.keys() == want.keys(), (folder, table, sorted(got.keys() ^ want.keys())[:5])
+            for k, v in want.items():
+                assert got[k] == v, (folder, table, k, got[k], v)
+
+
+def test_staging_from_files_matches_upsert_of_parsed_records(spark, sf_mid):
+    import pandas as pd
+
+    from paymart.plans import file_jobs
+    from tests.compare import assert_same, duck
+
+    layout = landing.LAYOUTS["transactions"]
+    names = [n for n, _, _ in layout]
+    lines = read_table(spark, sf_mid, "landing_lines").where("table_name = 'transactions' AND line_no > 1").collect()
+    parsed = [p for p in (_brute_force_parse(r.line_text, layout) for r in lines) if p is not None]
+    con = duck(sf_mid)
+    frame = pd.DataFrame(parsed, columns=names).astype({c: "Int64" for c in ("account_number_from", "account_number_to", "currency_code", "amount")})
+    con.register("parsed_frame", frame)
+    con.execute("CREATE TABLE parsed AS SELECT * FROM parsed_frame")
+    sql = """
+    WITH conformed AS (
+        SELECT operation_id, account_number_from, account_number_to, currency_code, country, status,
+               transaction_type, amount,
+               date_trunc('second', CAST(transaction_dt AS TIMESTAMP) + INTERVAL 500 MILLISECONDS) AS transaction_dt
+        FROM parsed
+        WHERE operation_id IS NOT NULL AND length(operation_id) <= 60 AND transaction_dt IS NOT NULL
+          AND (country IS NULL OR length(country) <= 30) AND (status IS NULL OR length(status) <= 30)
+          AND (transaction_type IS NULL OR length(transaction_type) <= 30)
+    ),
+    batch AS (SELECT DISTINCT * FROM conformed),
+    merged AS (
+        SELECT * FROM stg_transactions t
+        WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.operation_id = t.operation_id
+            AND b.account_number_from = t.account_number_from AND b.account_number_to = t.account_number_to
+            AND b.transaction_dt = t.transaction_dt)
+        UNION ALL SELECT * FROM batch
+    ),
+    fail AS (
+        SELECT 1 FROM merged GROUP BY operation_id, transaction_dt, status HAVING COUNT(*) > 1
+        UNION ALL SELECT 1 FROM merged WHERE status IS NULL
+    )
+    SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM fail)
+    UNION ALL SELECT * FROM stg_transactions WHERE EXISTS (SELECT 1 FROM fail)
+    """
+    assert_same(file_jobs.stage_transactions_from_files(spark, sf_mid), con, sql)
