@@ -254,3 +254,27 @@ def test_staging_from_files_matches_upsert_of_parsed_records(spark, sf_mid):
     UNION ALL SELECT * FROM stg_transactions WHERE EXISTS (SELECT 1 FROM fail)
     """
     assert_same(file_jobs.stage_transactions_from_files(spark, sf_mid), con, sql)
+
+
+def test_load_report_matches_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    from paymart.plans import file_jobs
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        lines = read_table(spark, base, "landing_lines").collect()
+        files, records, parsed, distinct = defaultdict(set), defaultdict(int), defaultdict(int), defaultdict(set)
+        for r in lines:
+            key = (r.table_name, r.business_day)
+            files[key].add(r.source_file)
+            if r.line_no > 1:
+                records[key] += 1
+                p = _brute_force_parse(r.line_text, landing.LAYOUTS[r.table_name])
+                if p is not None:
+                    parsed[key] += 1
+                    distinct[key].add(p)
+        want = {k: (len(files[k]), records[k], parsed[k], records[k] - parsed[k], parsed[k] - len(distinct[k])) for k in files}
+        got = {(r.table_name, r.business_day): (r.files, r.data_records, r.parsed, r.rejected, r.duplicate_rows)
+               for r in file_jobs.load_report(spark, base).collect()}
+        assert got == want, folder
