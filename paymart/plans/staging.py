@@ -60,16 +60,23 @@ def _reject_rows(rejected: DataFrame, table: str, raw_columns: list[str]) -> Dat
     )
 
 
+def _no_progress(point: str) -> None:
+    return None
+
+
 def stage_batch(
     wh: Warehouse,
     target: DayTable,
     spec: TableSpec,
     conformed: DataFrame,
     batch_day: "F.Column",
+    progress=_no_progress,
 ) -> StageResult:
     """Stage a conformed batch (a ``reject_reason`` column marks rows to quarantine).
 
-    ``batch_day`` is the business day a row was extracted for, used to file its rejects."""
+    ``batch_day`` is the business day a row was extracted for, used to file its rejects.
+    ``progress`` is called with ``<table>:landed``, ``<table>:checked`` (new days written and
+    checked, nothing published yet) and ``<table>:published``."""
     result = StageResult(spec.name)
     columns = list(spec.columns)
     landing = wh.scratch(f"{spec.name}-batch")
@@ -83,6 +90,7 @@ def stage_batch(
         .partitionBy(KIND, DAY)
         .parquet(landing)
     )
+    progress(f"{spec.name}:landed")
     batch = wh.spark.read.parquet(landing)
     kinds = partition_values(wh.spark, landing, KIND)
     quarantine = None
@@ -109,27 +117,29 @@ def stage_batch(
             if quarantine is not None:
                 quarantine.result()
             raise
+        progress(f"{spec.name}:checked")
         target.publish_days(staged_path, touched)
         if target is wh.transactions:
             wh.reindex_chargebacks(staged, touched, wh.scratch("chargeback-index"))
         result.published = True
+        progress(f"{spec.name}:published")
     if quarantine is not None:
         quarantine.result()
     return result
 
 
-def stage_transactions(wh: Warehouse, source: DataFrame, first, last) -> StageResult:
+def stage_transactions(wh: Warehouse, source: DataFrame, first, last, progress=_no_progress) -> StageResult:
     """Stage the source transaction events of business days ``[first, last]``."""
     batch = extract_days(source, "transaction_dt", first, last, TX_COLUMNS)
     conformed = cleaning.conform_transactions(batch.withColumn("_raw_dt", F.col("transaction_dt")))
-    return stage_batch(wh, wh.transactions, TRANSACTIONS, conformed, F.col("_raw_dt").cast("date"))
+    return stage_batch(wh, wh.transactions, TRANSACTIONS, conformed, F.col("_raw_dt").cast("date"), progress)
 
 
-def stage_currencies(wh: Warehouse, source: DataFrame, first, last) -> StageResult:
+def stage_currencies(wh: Warehouse, source: DataFrame, first, last, progress=_no_progress) -> StageResult:
     """Stage the source rate updates of business days ``[first, last]``."""
     batch = extract_days(source, "date_update", first, last, RATE_COLUMNS)
     conformed = cleaning.conform_currencies(batch.withColumn("_raw_dt", F.col("date_update")))
-    return stage_batch(wh, wh.currencies, CURRENCIES, conformed, F.col("_raw_dt").cast("date"))
+    return stage_batch(wh, wh.currencies, CURRENCIES, conformed, F.col("_raw_dt").cast("date"), progress)
 
 
 def stage_csv_files(wh: Warehouse, path: str, table: str, business_day) -> StageResult:
