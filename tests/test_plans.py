@@ -32,3 +32,13 @@ def test_jdbc_slices_are_disjoint_and_cover_the_range():
     assert len(slices) == 48
     preds = slice_predicates("transaction_dt", "2025-10-06", "2025-10-06", 4)
     assert len(preds) == 4 and all(">=" in p and "<" in p for p in preds)
+
+
+def test_reading_days_lists_only_their_folders(spark, sf_mid):
+    wh = seeded_warehouse(spark, sf_mid, "t-days")
+    days = [dt.date(2025, 9, 20), dt.date(2025, 9, 22)]
+    df = wh.transactions.read_days(days)
+    files = df.inputFiles()
+    assert files and all("day=2025-09-20/" in f or "day=2025-09-22/" in f for f in files)
+    assert {r.day for r in df.select("day").distinct().collect()} == set(days)
+    assert wh.transactions.read_days([dt.date(1999, 1, 1)]).count() == 0
