@@ -77,6 +77,9 @@ NOTICES = (
     ),
 )
 
+# Words of five letters or more that stand in at most this many notices are rare.
+RARE_IN = 2
+RARE_LETTERS = 5
 # Distinct licence words looked up in a document, rarest first.
 LOOKED_UP = 24
 # Distinct looked-up words that must agree on a notice's place, within some words.
@@ -106,7 +109,8 @@ class Index:
             for at, word in enumerate(words.tolist()):
                 self.places[word].append((notice, at))
         self.idf = {w: log(len(NOTICES) / len({n for n, _ in places})) for w, places in self.places.items()}
-        rare = [w for w, idf in self.idf.items() if idf > 0]
+        long_words = {w for _, text, _ in NOTICES for w in text.split() if len(w) >= RARE_LETTERS}
+        rare = [w for w in _hashes(" ".join(long_words)).tolist() if self.idf[w] >= log(len(NOTICES) / RARE_IN)]
         self.rare = np.sort(np.array(rare, np.uint64))
 
 

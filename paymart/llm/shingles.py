@@ -60,7 +60,7 @@ def word_spans(inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     borders = borders[(borders > 0) & (borders < len(inside))]
     joined = np.unique(borders[inside[borders] & inside[borders - 1]])
     edges = np.flatnonzero(change)
-    begin, end = np.union1d(edges[::2], joined), np.union1d(edges[1::2], joined)
+    begin, end = (np.insert(side, np.searchsorted(side, joined), joined) for side in (edges[::2], edges[1::2]))
     return begin, end, np.searchsorted(begin, starts)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -38,6 +39,7 @@ SECOND_PERSON = frozenset(
 )
 NEAR_WORDS = 5
 WORD = re.compile(r"[^\W\d_]+")
+CAPITAL = re.compile(r"[A-ZÀ-ÖØ-ÞА-Я]")
 # Letters joined by digits or signs that stand for letters, as in "id1ot" or "st*pid".
 OBFUSCATED = re.compile(r"[^\W\d_][0-9@$*!]+[^\W\d_]")
 FEATURES = (
@@ -95,13 +97,21 @@ def learn_lexicon(training: DataFrame) -> frozenset[str]:
     return frozenset(row["term"] for row in counts.orderBy(F.desc("toxic"), "term").limit(LEXICON_SIZE).collect())
 
 
+@cache
+def _beginnings(lexicon: frozenset[str]) -> frozenset[str]:
+    """The shortest beginnings of words that the lexicon's prefixes allow."""
+    return frozenset(term[: PREFIX_LENGTHS[0]] for term in lexicon if term.endswith("-"))
+
+
 def text_features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     """The dense features of one text, in the order of ``FEATURES``."""
     text = text or ""
+    beginnings = _beginnings(lexicon)
     words = _words(text)
     n = max(1, len(words))
     hits = [i for i, word in enumerate(words) if word in lexicon]
-    prefixes = sum(any(word[:k] + "-" in lexicon for k in PREFIX_LENGTHS) for word in set(words))
+    likely = [word for word in set(words) if word[: PREFIX_LENGTHS[0]] in beginnings]
+    prefixes = sum(any(word[:k] + "-" in lexicon for k in PREFIX_LENGTHS) for word in likely)
     second = [i for i, word in enumerate(words) if word in SECOND_PERSON]
     near = sum(any(words[j] in SECOND_PERSON for j in range(max(0, i - NEAR_WORDS), min(len(words), i + NEAR_WORDS + 1))) for i in hits)
     length = max(1, len(text))
@@ -114,7 +124,7 @@ def text_features(text: str | None, lexicon: frozenset[str]) -> list[float]:
         float(prefixes),
         near / max(1, len(hits)),
         len(second) / n,
-        sum(map(str.isupper, text)) / length,
+        len(CAPITAL.findall(text)) / length,
         (text.count("!") + text.count("?")) / length,
         sum(map(text.count, ".,;:-'\"()")) / length,
         len(OBFUSCATED.findall(text)) / n,
