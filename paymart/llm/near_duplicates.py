@@ -5,13 +5,14 @@
    passage copied a million times costs one row from here on.
 2. The sketch is cut into 32 bands of 4 coordinates. Representatives that share a band are
    candidates: a pair with similarity 0.75 shares none with a probability of 5 in a million.
-3. Each representative is compared with the most similar of the randomly drawn leaders of its
-   bands. That links nearly all members of even a huge group with a few comparisons each.
-4. What is left are members of a band that are still in different groups. Their sketches are
-   compared in blocks of bounded size, and only pairs that look similar go on.
-5. A link counts only after the full shingle sets were compared.
-
-No step gathers a whole group, and no step lists all pairs of one.
+3. In a few turns, each representative is compared with the most similar of the randomly drawn
+   leaders of its bands that are not yet in its group. That links nearly all members of even a
+   huge group with a few comparisons each.
+4. What is left are members of a band that are still in different groups. They are compared in
+   blocks of bounded size, each pair in the first band it shares, and only links are returned.
+
+A link counts only after the full shingle sets were compared. No step gathers a whole group,
+and no step lists all pairs of one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 from pyspark.sql.window import Window
@@ -35,8 +36,9 @@ SIMILARITY_PERCENT = 75
 # deviations below, a similar pair is overlooked once in 30,000 times.
 MIN_AGREEMENT = 0.6
 LEADERS = 2
+LEADER_TURNS = 2
 BLOCK = 1024
-ROWS_PER_TASK_GROUP = 20_000
+BLOCK_ROWS_AT_ONCE = 8192
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,40 +94,49 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([test(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _shingle_sets(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id`` and the full shingle set of every document that shares a band with another."""
+    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    return texts.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches, "id long, shingles binary").checkpoint()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (
-        texts.join(ids, "doc_id", "left_semi")
-        .mapInArrow(_set_batches, "id long, shingles binary")
-        .checkpoint()
-    )
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     return both.where(_similar("left", "right")).select("a", "b")
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """Nodes of every band shared by two or more: ``bucket``, ``id``, ``leader``, ``size``.
-
-    A band's leader is its least id after an exclusive or with the band's hash: a random
-    choice that differs from band to band and needs no second look at the members."""
+    """Nodes of every band shared by two or more: ``bucket``, ``band``, ``id`` and ``size``."""
     entries = nodes.select("id", F.posexplode("bands").alias("band", "key")).select(
-        "id", F.xxhash64("band", "key").alias("bucket")
+        "id", "band", F.xxhash64("band", "key").alias("bucket")
     )
-    mixed = F.col("id").bitwiseXOR(F.col("bucket"))
-    leaders = (
-        entries.groupBy("bucket")
-        .agg(F.min(mixed).alias("least"), F.count("*").alias("size"))
-        .where("size > 1")
-        .select("bucket", "size", F.col("least").bitwiseXOR(F.col("bucket")).alias("leader"))
+    return entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
+def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the component they are in so far."""
+    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
     )
-    return entries.join(leaders, "bucket")
 
 
-def _leader_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node with the leaders that its sketch agrees with most."""
-    tried = members.where("id != leader").select("id", "leader").distinct()
+def _leader_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Each node with the leaders outside its group that its sketch agrees with most.
+
+    A band's leader is the least id after an exclusive or with a hash of the band and the
+    turn: a random choice that needs no second look at the members."""
+    labelled = _labelled(members, groups)
+    mask = F.xxhash64("bucket", F.lit(turn))
+    leaders = (
+        labelled.groupBy("bucket")
+        .agg(F.min(F.struct(F.col("id").bitwiseXOR(mask).alias("mixed"), "component")).alias("least"))
+        .select(
+            "bucket", F.col("least.mixed").bitwiseXOR(mask).alias("leader"), F.col("least.component").alias("its_component")
+        )
+    )
+    tried = labelled.join(leaders, "bucket").where("component != its_component").select("id", "leader").distinct()
     sketched = tried.join(nodes.select("id", "bands"), "id").join(
         nodes.select(F.col("id").alias("leader"), F.col("bands").alias("other")), "leader"
     )
@@ -139,31 +150,44 @@ def _leader_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def _links_of(ask: pd.Series, offers: pd.DataFrame, offered: np.ndarray) -> np.ndarray:
+    """Places of ``offers`` that are linked with ``ask``, one for each other group."""
+    same = offered == ask["bands"]
+    near = same.any(axis=1) & (offers["component"].to_numpy() != ask["component"])
+    near &= same.argmax(axis=1) == ask["band"]
+    near[near] = _agreement(offered[near], ask["bands"][None, :]) >= MIN_AGREEMENT
+    places = np.flatnonzero(near)
+    if not len(places):
+        return places
+    own = np.frombuffer(ask["shingles"], np.uint64)
+    sets = [np.frombuffer(x, np.uint64) for x in offers["shingles"].iloc[places]]
+    sizes = np.array([len(x) for x in sets])
+    joined = np.concatenate(sets)
+    found = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+    both = np.add.reduceat(found, np.concatenate([[0], np.cumsum(sizes)[:-1]]), dtype=np.int64)
+    places = places[100 * both >= SIMILARITY_PERCENT * (sizes + len(own) - both)]
+    return places[np.unique(offers["component"].to_numpy()[places], return_index=True)[1]]
+
+
 def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-    """Similar-looking pairs from different groups, in each block of ``rows``."""
-    found = []
+    """Links between different groups in each block of ``rows``."""
+    found = [np.zeros((0, 2), np.int64)]
     for _, block in rows.groupby(["bucket", "across", "down"], sort=False):
-        asks = block[block["asks"]]
         offers = block[~block["asks"]]
-        if not len(asks) or not len(offers):
-            continue
-        offered = np.stack(offers["bands"].to_numpy())
-        ids, groups = offers["id"].to_numpy(), offers["component"].to_numpy()
-        for i, group, bands in zip(asks["id"], asks["component"], asks["bands"], strict=True):
-            near = (_agreement(offered, bands[None, :]) >= MIN_AGREEMENT) & (groups != group)
-            found.append(np.stack([np.minimum(ids[near], i), np.maximum(ids[near], i)], axis=1))
-    pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
+        offered = np.stack(offers["bands"].to_numpy()) if len(offers) else None
+        for _, ask in block[block["asks"]].iterrows() if len(offers) else ():
+            ids = offers["id"].to_numpy()[_links_of(ask, offers, offered)]
+            found.append(np.stack([np.full(len(ids), ask["id"]), ids], axis=1))
+    pairs = np.concatenate(found)
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _remaining_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Similar-looking pairs of a band that are in different groups.
+def _remaining_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links within a band between nodes that are in different groups so far.
 
     In each band, all nodes outside its largest group are held against all its nodes. Both
     sides are dealt into blocks of bounded size, so a band of any size fits."""
-    labelled = members.where("size > 2").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "bucket", "id", "size", F.coalesce("component", "id").alias("component")
-    )
+    labelled = _labelled(members.where("size > 2"), groups)
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("own"), F.max("size").alias("size"))
     mixed = (
         sizes.groupBy("bucket")
@@ -171,27 +195,37 @@ def _remaining_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame) ->
         .where(F.col("main.own") < F.col("size"))
         .select(
             "bucket",
+            "size",
             F.col("main.component").alias("main"),
-            F.ceil(F.col("size") / BLOCK).alias("n_down"),
-            F.ceil((F.col("size") - F.col("main.own")) / BLOCK).alias("n_across"),
+            (F.col("size") - F.col("main.own")).alias("outside"),
         )
+        .withColumns({"n_down": F.ceil(F.col("size") / BLOCK), "n_across": F.ceil(F.col("outside") / BLOCK)})
+        .checkpoint()
     )
-    open_members = labelled.drop("size").join(mixed, "bucket").join(nodes.select("id", "bands"), "id")
-    spot = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).alias(n[2:])
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(n[2:])
-    kept = ["bucket", "id", "component", "bands"]
-    asks = open_members.where("component != main").select(*kept, F.lit(True).alias("asks"), spot("n_across"), "n_down")
-    offers = open_members.select(*kept, F.lit(False).alias("asks"), "n_across", spot("n_down"))
-    asks = asks.select(*kept, "asks", "across", every("n_down"))
-    offers = offers.select(*kept, "asks", every("n_across"), "down")
-    blocks = asks.unionByName(offers).checkpoint()
-    cells = blocks.count() // ROWS_PER_TASK_GROUP + 1
-    return (
-        blocks.groupBy(F.pmod(F.xxhash64("bucket", "across", "down"), F.lit(cells)).alias("cell"))
-        .applyInPandas(_compare_blocks, "a long, b long")
-        .distinct()
+    rows = mixed.agg(F.sum(F.expr("size * n_across + outside * n_down"))).first()[0] or 0
+    members = (
+        labelled.drop("size")
+        .join(mixed.drop("size", "outside"), "bucket")
+        .join(nodes.select("id", "bands"), "id")
+        .join(sets, "id")
     )
 
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).alias(count[2:])
+
+    def everywhere(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)).alias(count[2:])
+
+    kept = ["bucket", "band", "id", "component", "bands", "shingles"]
+    asks = members.where("component != main").select(*kept, F.lit(True).alias("asks"), dealt("n_across"), everywhere("n_down"))
+    offers = members.select(*kept, F.lit(False).alias("asks"), everywhere("n_across"), dealt("n_down"))
+    cell = F.pmod(F.xxhash64("bucket", "across", "down"), F.lit(rows // BLOCK_ROWS_AT_ONCE + 1))
+    return asks.unionByName(offers).groupBy(cell.alias("cell")).applyInPandas(_compare_blocks, "a long, b long")
+
+
+def _edges(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents linked by similar texts, one row per row of ``docs``.
@@ -216,10 +250,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     members = _members(nodes).checkpoint()
-    links = _verified(_leader_pairs(members, nodes), texts).checkpoint()
-    rest = _verified(_remaining_pairs(members, nodes, components(links)), texts)
-    same = filled.join(copies, key).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    groups = components(links.unionAll(rest).unionAll(same))
+    sets = _shingle_sets(members, texts)
+    groups = filled.join(copies, key).select(F.col("doc_id").alias("node"), F.col("id").alias("component"))
+    links = groups.where(F.lit(False))
+    for turn in range(LEADER_TURNS):
+        found = _verified(_leader_pairs(members, nodes, links, turn), sets)
+        links = components(_edges(links).unionAll(found))
+    rest = _remaining_links(members, nodes, sets, links)
+    groups = components(_edges(links).unionAll(rest).unionAll(_edges(groups)))
     return (
         sketched.select("doc_id", "n_shingles")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
