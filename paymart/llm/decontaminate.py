@@ -112,11 +112,11 @@ def _verified_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that share a passage with a benchmark item."""
-    found = overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    found = overlaps(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
 
 
 def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages in every stored document."""
-    read = lambda name: spark.read.parquet(table_path(base_dir, name))
-    return overlaps(read("documents"), read("benchmark"))
+    documents = spark.read.parquet(table_path(base_dir, "documents"))
+    return overlaps(documents, spark.read.parquet(table_path(base_dir, "benchmark")))

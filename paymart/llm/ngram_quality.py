@@ -30,8 +30,13 @@ SPACE, CAPITAL, DIGIT, PUNCTUATION, SYMBOL, OTHER = range(26, 32)
 PRIOR_CHARACTERS = 200
 # A text is rejected when its log perplexity is more than this many times as far above the
 # median of its language's trusted texts as their 95% quantile is.
+# The distance is at least MIN_MARGIN, since a few texts show too little of their spread.
 SPREAD = 3.0
-# Languages with fewer trusted texts are held against the quantiles of all trusted texts.
+MIN_MARGIN = 0.15
+# One in so many trusted texts is kept out of the model and used for the quantiles, so that
+# these are as high as those of other good texts that the model has not seen.
+HELD_OUT = 5
+# Languages with fewer such texts are held against the quantiles of all of them.
 MIN_TRUSTED = 30
 
 
@@ -172,8 +177,10 @@ def _scorer(table: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def _limits(scores: DataFrame, *by: str) -> DataFrame:
     """The highest accepted loss, from quantiles of trusted scores."""
     quantile = F.percentile_approx("loss", F.array(F.lit(0.5), F.lit(0.95)), 10_000)
+    median, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
+    margin = F.greatest(SPREAD * (high - median), F.lit(MIN_MARGIN))
     return scores.groupBy(*by).agg(quantile.alias("q"), F.count("*").alias("n")).select(
-        *by, "n", (F.get("q", F.lit(0)) + SPREAD * (F.get("q", F.lit(1)) - F.get("q", F.lit(0)))).alias("limit")
+        *by, "n", (median + margin).alias("limit")
     )
 
 
@@ -193,9 +200,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     everything is kept. Repeated rows are judged alike, and other columns are ignored."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
     trusted = _trusted_ids(labels)
-    table = train(texts.join(trusted, "doc_id", "left_semi"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    table = train(texts.join(trusted.where(~held_out), "doc_id", "left_semi"))
     scores = texts.mapInArrow(_scorer(table), "doc_id long, lang string, loss double").checkpoint()
-    known = scores.join(trusted, "doc_id", "left_semi")
+    known = scores.join(trusted.where(held_out), "doc_id", "left_semi")
     overall = _limits(known).first()
     by_language = _limits(known, "lang").where(F.col("n") >= MIN_TRUSTED).select("lang", "limit")
     limit: Column = F.coalesce("limit", F.lit(overall["limit"] if overall["n"] else float("inf")))
