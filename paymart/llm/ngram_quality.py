@@ -147,11 +147,16 @@ def train(trusted: DataFrame) -> np.ndarray:
         .agg(F.sum("count").alias("count"))
         .checkpoint()
     )
-    model = _probabilities(counts, ORDER, spark).join(counts, "gram", "left").toPandas()
-    table = np.zeros(len(model) + 1, np.float32)
-    table[model["gram"]] = logs = np.log(model["p"])
-    seen = model["count"].fillna(0)
-    table[-1] = (logs * seen).sum() / seen.sum() if seen.sum() else logs.mean()
+    model = (
+        _probabilities(counts, ORDER, spark)
+        .join(counts, "gram", "left")
+        .select(F.col("gram").cast("int"), F.log("p").cast("float").alias("log"), F.coalesce("count", F.lit(0)).alias("seen"))
+        .toArrow()
+    )
+    grams, logs, seen = (model[name].to_numpy() for name in ("gram", "log", "seen"))
+    table = np.zeros(len(grams) + 1, np.float32)
+    table[grams] = logs
+    table[-1] = np.average(logs, weights=seen) if seen.any() else logs.mean()
     return table
 
 
