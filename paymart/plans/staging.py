@@ -81,17 +81,16 @@ def stage_batch(
     columns = list(spec.columns)
     landing = wh.scratch(f"{spec.name}-batch")
     keep_cols = columns + [c for c in ("source_file", "line_no", "raw_record") if c in conformed.columns]
-    (
+    landed = (
         conformed.withColumn("batch_day", batch_day)
         .withColumn(DAY, partition_day(spec.time_column))
         .withColumn(KIND, F.when(F.col(REASON).isNull(), "kept").otherwise("rejected"))
         .select(*keep_cols, REASON, "batch_day", KIND, DAY)
-        .write.mode("overwrite")
-        .partitionBy(KIND, DAY)
-        .parquet(landing)
     )
+    landed.write.mode("overwrite").partitionBy(KIND, DAY).parquet(landing)
     progress(f"{spec.name}:landed")
-    batch = wh.spark.read.parquet(landing)
+    # The schema is given because a range without source rows leaves no file to infer it from.
+    batch = wh.spark.read.schema(landed.schema).parquet(landing)
     kinds = partition_values(wh.spark, landing, KIND)
     quarantine = None
     if "rejected" in kinds:

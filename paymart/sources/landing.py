@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 CORRUPT = "_corrupt_record"
 PARSE_REASON = "parse_reason"
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{1,6})?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{1,6})?\z"
 
 # Field layout of each landed table, in file order: (name, kind, Spark type).
 LAYOUTS = {
@@ -86,7 +86,10 @@ def parse_records(lines: DataFrame, table: str) -> DataFrame:
     fields and ``parse_reason`` (NULL when the record parsed). Landing columns are kept."""
     records = lines.where((F.col("table_name") == table) & (F.col("line_no") > 1))
     tokens = records.withColumn("_fields", F.from_csv(F.col("line_text"), string_schema(table), CSV_OPTIONS))
-    return type_fields(tokens, table, "_fields", list(lines.columns))
+    typed = type_fields(tokens, table, "_fields", list(lines.columns))
+    blank = F.trim(F.coalesce("line_text", F.lit(""))) == ""
+    missing = F.lit(f"expected {len(LAYOUTS[table])} fields")
+    return typed.withColumn(PARSE_REASON, F.when(blank, missing).otherwise(F.col(PARSE_REASON)))
 
 
 def parsed_rows(lines: DataFrame, table: str) -> DataFrame:

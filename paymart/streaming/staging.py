@@ -52,15 +52,13 @@ def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int) -> tuple[l
     spark = wh.spark
     conformed = cleaning.conform_transactions(arrivals)
     landing = wh.scratch(f"stream-batch-{batch_id}")
-    (
+    landed = (
         conformed.withColumn("batch_day", F.col("transaction_dt").cast("date"))
         .withColumn(DAY, partition_day("transaction_dt"))
         .withColumn("row_kind", F.when(F.col(REASON).isNull(), "kept").otherwise("rejected"))
-        .write.mode("overwrite")
-        .partitionBy("row_kind", DAY)
-        .parquet(landing)
     )
-    batch = spark.read.parquet(landing)
+    landed.write.mode("overwrite").partitionBy("row_kind", DAY).parquet(landing)
+    batch = spark.read.schema(landed.schema).parquet(landing)
     rejected = batch.where(F.col("row_kind") == "rejected")
     wh.rejects.write_partitions(
         rejected.select(
