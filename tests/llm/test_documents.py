@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pytest
@@ -152,10 +154,45 @@ def test_noise_has_a_high_perplexity_and_trusted_text_is_kept(spark):
     assert {r["doc_id"] for r in found if not r["kept"]} == {200, 201, 202, 203, 204}
 
 
-def test_model_probabilities_add_up_to_one(spark):
-    model = ngram_quality.train(table(spark, [(1, prose(500))]))
-    sums = np.exp(model[:-1].astype(float)).reshape(-1, 1 << ngram_quality.BITS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+def kneser_ney(texts: list[str]) -> Callable[[str, str], float]:
+    """The probability of a character after others, straight from the definition."""
+    counts = {ngram_quality.ORDER: Counter()}
+    for text in texts:
+        padded = " " * (ngram_quality.ORDER - 1) + text
+        counts[ngram_quality.ORDER].update(padded[i : i + ngram_quality.ORDER] for i in range(len(text)))
+    for n in range(ngram_quality.ORDER - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    discounts = {}
+    for n, grams in counts.items():
+        n1, n2, n3, n4 = (sum(c == k for c in grams.values()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 * n2 * n3 * n4 else None
+        raw = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3] if y else [0.5, 0.75, 0.9]
+        discounts[n] = [0, *(min(k, max(0.1, d)) for k, d in enumerate(raw, 1))]
+
+    def probability(context: str, char: str) -> float:
+        n = len(context) + 1
+        lower = probability(context[1:], char) if context else 1 / ngram_quality.CHARACTERS
+        after = {gram: c for gram, c in counts[n].items() if gram[:-1] == context}
+        if not after:
+            return lower
+        own = after.get(context + char, 0)
+        spared = sum(discounts[n][min(c, 3)] for c in after.values())
+        return (own - discounts[n][min(own, 3)] + spared * lower) / sum(after.values())
+
+    return probability
+
+
+@pytest.mark.parametrize("shard_rows", [ngram_quality.SHARD_ROWS, 400])
+def test_log_probabilities_follow_the_definition(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(ngram_quality, "SHARD_ROWS", shard_rows)
+    trusted, others = [prose(60), prose(30), "a"], ["", "é", "the stone XY", prose(12)]
+    model, _ = ngram_quality.train(table(spark, list(enumerate(trusted))))
+    found = ngram_quality.log_probabilities(table(spark, list(enumerate(trusted + others))), model).collect()
+    probability = kneser_ney(trusted)
+    for row in found:
+        padded = " " * (ngram_quality.ORDER - 1) + (trusted + others)[row["doc_id"]]
+        pairs = [(padded[i : i + ngram_quality.ORDER - 1], padded[i + ngram_quality.ORDER - 1]) for i in range(row["characters"])]
+        assert row["total"] == pytest.approx(sum(math.log(probability(*pair)) for pair in pairs), rel=1e-4, abs=1e-3)
 
 
 def test_pieces_and_counts_have_the_tokenizers_ids(spark):
