@@ -143,7 +143,9 @@ def train(trusted: DataFrame) -> tuple[DataFrame, float]:
 
 
 class Shard(NamedTuple):
-    """A hash table of n-grams; free places hold zeros."""
+    """A hash table of n-grams; free places hold zeros.
+
+    The weights of the longest n-grams include those of the shorter ones they end with."""
 
     grams: np.ndarray
     own: np.ndarray
@@ -162,6 +164,14 @@ def _places(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return at
 
 
+def _add_shorter(shard: Shard, grams: np.ndarray, own: np.ndarray, after: np.ndarray, at: np.ndarray) -> None:
+    """Adds the weights of the shorter n-grams that ``grams`` end with to ``own[at]`` and ``after[at]``."""
+    for order in range(1, ORDER):
+        found = _places(shard.grams, grams & np.uint64((1 << (BITS * order)) - 1))
+        own[at] += shard.own[found]
+        after[at] += shard.after[found]
+
+
 def _shard(model: DataFrame) -> Shard:
     rows = model.select("gram", F.col("own").cast("float"), F.col("after").cast("float")).toArrow()
     grams = rows["gram"].to_numpy().astype(np.uint64)
@@ -174,22 +184,24 @@ def _shard(model: DataFrame) -> Shard:
         rest = rest[table[at] != grams[rest]]
     at = _places(table, grams)
     own[at], after[at] = rows["own"].to_numpy(), rows["after"].to_numpy()
-    return Shard(table, own, after)
+    shard = Shard(table, own, after)
+    longest = grams >> np.uint64(BITS * (ORDER - 1)) > 0
+    _add_shorter(shard, grams[longest], own, after, at[longest])
+    return shard
 
 
 def _scorer(shard: Shard, columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     shared = SparkSession.active().sparkContext.broadcast(shard)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, own, after = shared.value
+        shard = shared.value
         for batch in batches:
             for first, texts in _texts(batch, 1 << 20):
                 grams, starts, ends = _grams(texts)
-                logs, contexts = np.zeros(len(grams) + 1), np.zeros(len(grams) + 1)
-                for order in range(1, ORDER + 1):
-                    at = _places(table, grams & np.uint64((1 << (BITS * order)) - 1))
-                    logs[1:] += own[at]
-                    contexts[1:] += after[at]
+                at = _places(shard.grams, grams)
+                logs, contexts = (np.concatenate([[0.0], weights[at]]) for weights in (shard.own, shard.after))
+                unseen = np.flatnonzero(shard.grams[at] == 0)
+                _add_shorter(shard, grams[unseen], logs, contexts, unseen + 1)
                 logs, contexts = np.cumsum(logs), np.cumsum(contexts)
                 sums = logs[ends] - logs[starts] + contexts[ends - 1] - contexts[starts - 1]
                 rows = batch.slice(first, len(texts))
