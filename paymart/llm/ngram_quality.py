@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm.shingles import mix, slices
+from paymart.session import new_work_dir
 from paymart.sources.tables import table_path
 
 ORDER = 5
@@ -236,9 +237,14 @@ def _limits(scores: DataFrame, *by: str) -> DataFrame:
 
 
 def _trusted_ids(labels: DataFrame) -> DataFrame:
-    """Documents that every label calls good."""
+    """Documents that every label calls good.
+
+    They are read from a table of their own, whose size Spark knows: while they are few, texts
+    can be joined with them without being shuffled."""
     good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return good.where("quality = 1").select("doc_id")
+    folder = f"{new_work_dir(labels.sparkSession, 'quality')}/trusted"
+    good.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).write.parquet(folder)
+    return labels.sparkSession.read.schema("doc_id long").parquet(folder)
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
