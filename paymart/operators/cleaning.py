@@ -92,22 +92,17 @@ def number_by_arrival(batch: DataFrame, columns: tuple[str, ...] = TX_COLUMNS, o
     """Number identical rows 1, 2, ... in arrival order (``rnum`` 1 is the first arrival).
 
     A set of copies may be a large share of all rows, so it is not numbered in one task:
-    rows are range-partitioned by (columns, arrival time), which splits a large set of
-    copies across tasks by time; each task numbers its slice of every set, and each slice
-    is offset by the number of that set's rows in earlier tasks (a small per-set, per-task
-    count table)."""
-    keyed = batch.withColumn("_g", F.xxhash64(*columns))
-    spread = keyed.repartitionByRange("_g", *columns, F.col(order).asc_nulls_last()).withColumn(
-        "_p", F.spark_partition_id()
-    )
-    local = spread.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_g", *columns, "_p").orderBy(F.col(order).asc_nulls_last()))
-    )
-    counts = spread.groupBy("_g", *columns, "_p").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_g", *columns).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    every hour of arrivals is numbered on its own and offset by the number of that set's
+    rows in earlier hours (a small table of counts per set and hour). Rows without an
+    arrival time come last."""
+    keyed = batch.withColumn("_g", F.xxhash64(*columns)).withColumn("_hour", F.date_trunc("hour", order))
+    group = ["_g", *columns]
+    within = Window.partitionBy(*group, "_hour").orderBy(F.col(order).asc_nulls_last())
+    local = keyed.withColumn("_local", F.row_number().over(within))
+    counts = keyed.groupBy(*group, "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy(F.col("_hour").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = local.join(offsets, [local["_g"] == offsets["_g"], local["_p"] == offsets["_p"]]
-                        + [local[c].eqNullSafe(offsets[c]) for c in columns], "inner")
+    joined = local.join(offsets, (local["_g"] == offsets["_g"]) & null_safe_equal(local, offsets, [*columns, "_hour"]))
     return joined.select(
         *[local[c] for c in batch.columns], (local["_local"] + offsets["_off"]).cast("int").alias("rnum")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from paymart.operators import cleaning, constraints, merge
@@ -126,14 +127,19 @@ def test_hot_group_of_copies_is_numbered_across_tasks(spark):
     hot = sorted((r.replicated_at, r.rnum) for r in out.where(F.col("operation_id") == "o1").collect())
     assert [n for _, n in hot] == list(range(1, 3001))
     assert out.where(F.col("operation_id") != "o1").where("rnum != 1").count() == 0
-    # Without coalescing of small partitions, the copies span several tasks and the
-    # numbering is still one run of 1..3000.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.exchange.reuse", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_every_copy_is_numbered_however_the_plan_is_run(spark, setting):
+    # Made-up rows: 3,000 copies of one event arriving over 50 hours, with a further column.
+    base = dt.datetime(2022, 10, 1, 10)
+    rows = [_row(rep=(base + dt.timedelta(minutes=i)).isoformat(sep=" ")) for i in range(3000)]
+    df = _tx(spark, rows).repartition(8).withColumn("batch", F.minute("replicated_at"))
+    df = df.unionByName(df.limit(1).withColumn("replicated_at", F.lit(None).cast("timestamp_ntz")))
+    before = spark.conf.get(setting, "true")
+    spark.conf.set(setting, "false")
     try:
-        keyed = df.withColumn("_g", F.xxhash64(*TX_COLUMNS))
-        spread = keyed.repartitionByRange("_g", *TX_COLUMNS, "replicated_at").withColumn("_p", F.spark_partition_id())
-        assert spread.where(F.col("operation_id") == "o1").select("_p").distinct().count() > 1
-        again = cleaning.number_by_arrival(df).where(F.col("operation_id") == "o1")
-        assert [r.rnum for r in sorted(again.collect(), key=lambda r: r.replicated_at)] == list(range(1, 3001))
+        found = cleaning.number_by_arrival(df).orderBy(F.col("replicated_at").asc_nulls_last()).collect()
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set(setting, before)
+    assert [r.rnum for r in found] == list(range(1, 3002))
