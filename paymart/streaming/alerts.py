@@ -2,7 +2,8 @@
 of it have arrived, in either order.
 
 A stateful operator keyed by ``operation_id`` keeps, per operation, its earliest done event
-seen so far, its earliest chargeback time and whether it was already alerted; arrivals of
+seen so far, its earliest chargeback time, which of the two have arrived (also without a
+time) and whether it was already alerted; arrivals of
 one micro-batch are applied in ``replicated_at`` order. The alert table is an append-only
 file sink, whose commit log makes each alert appear exactly once across restarts.
 """
@@ -23,7 +24,8 @@ ALERT_SCHEMA = (
     "currency_code bigint, amount bigint"
 )
 STATE_SCHEMA = (
-    "done_at timestamp_ntz, done_amount bigint, done_currency bigint, chargeback_at timestamp_ntz, alerted boolean"
+    "done_at timestamp_ntz, done_amount bigint, done_currency bigint, chargeback_at timestamp_ntz, done boolean, "
+    "charged boolean, alerted boolean"
 )
 
 
@@ -43,35 +45,37 @@ def _earlier(a, b) -> bool:
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (op,) = key
     if state.exists:
-        done_at, done_amount, done_currency, cb_at, alerted = state.get
+        done_at, done_amount, done_currency, cb_at, done, charged, alerted = state.get
     else:
         done_at = done_amount = done_currency = cb_at = None
-        alerted = False
+        done = charged = alerted = False
     rows = pd.concat(list(batches)).sort_values("replicated_at", kind="stable")
     out = []
     for r in rows.itertuples(index=False):
         if r.status == DONE:
             better = _earlier(r.transaction_dt, done_at) or (
-                done_at is not None
-                and r.transaction_dt == done_at
+                _value(r.transaction_dt) == _value(done_at)
                 and not pd.isna(r.amount)
                 and (done_amount is None or pd.isna(done_amount) or r.amount < done_amount)
             )
-            if done_at is None or better:
-                done_at, done_amount, done_currency = r.transaction_dt, _value(r.amount), _value(r.currency_code)
-        elif r.status == CHARGEBACK and (cb_at is None or _earlier(r.transaction_dt, cb_at)):
-            cb_at = r.transaction_dt
-        if not alerted and done_at is not None and cb_at is not None:
+            if not done or better:
+                done_at, done_amount, done_currency = _value(r.transaction_dt), _value(r.amount), _value(r.currency_code)
+            done = True
+        elif r.status == CHARGEBACK:
+            if _earlier(r.transaction_dt, cb_at):
+                cb_at = r.transaction_dt
+            charged = True
+        if done and charged and not alerted:
             alerted = True
             out.append((op, done_at, cb_at, r.replicated_at, done_currency, done_amount))
-    state.update((done_at, done_amount, done_currency, cb_at, alerted))
+    state.update((done_at, done_amount, done_currency, cb_at, done, charged, alerted))
     if out:
         yield pd.DataFrame(out, columns=["operation_id", "done_at", "chargeback_at", "alerted_at", "currency_code", "amount"])
 
 
 def chargeback_alerts(arrivals: DataFrame) -> DataFrame:
     """Streaming alerts from a stream of source transaction rows."""
-    relevant = arrivals.where(F.col("status").isin(DONE, CHARGEBACK) & F.col("transaction_dt").isNotNull()).select(
+    relevant = arrivals.where(F.col("status").isin(DONE, CHARGEBACK)).select(
         "operation_id", "status", "transaction_dt", "replicated_at", "currency_code", "amount"
     )
     return relevant.groupBy("operation_id").applyInPandasWithState(
