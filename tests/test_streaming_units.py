@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from paymart.plans.warehouse import Warehouse
 from paymart.schemas import SRC_TRANSACTIONS, STG_TRANSACTIONS
 from paymart.session import new_work_dir
+from paymart.streaming.alerts import ALERT_SCHEMA, start_alerts
+from paymart.streaming.sources import arrival_stream
 from paymart.streaming.staging import apply_arrivals
 
 
@@ -49,3 +53,15 @@ def test_replayed_batch_changes_nothing(spark):
     once = _state(wh)
     apply_arrivals(wh, batch, 0)
     assert _state(wh) == once == [("a", "done", 5)]
+
+
+def test_events_without_a_time_raise_one_alert(spark):
+    root, t = new_work_dir(spark, "t-alerts"), "2022-10-01 10:00:00"
+    arrivals = [("a", "done", 5, t, "2022-10-01 10:00:01"), ("b", "done", 6, t, "2022-10-01 10:00:01")]
+    charged = [("a", "chargeback", 5, t, "2022-10-02 10:00:00"), ("a", "chargeback", 5, t, "2022-10-03 10:00:00")]
+    for batch in (arrivals, charged):
+        timeless = _arr(spark, batch).withColumn("transaction_dt", F.lit(None).cast("timestamp_ntz"))
+        timeless.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        start_alerts(arrival_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    found = spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/out").collect()
+    assert [tuple(r) for r in found] == [("a", None, None, dt.datetime(2022, 10, 2, 10), 430, 5)]
