@@ -10,7 +10,6 @@ best solution moves on to the next island. An island stops early once no sequenc
 from __future__ import annotations
 
 import random
-import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paymart.llm.tokens import default_vocabulary, encoder
+from paymart.session import new_work_dir
 from paymart.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -32,6 +32,8 @@ POPULATION = 4
 GENERATIONS = 6
 # Room for the sequences of one shard in the numbering of all sequences.
 SHARD_STRIDE = 1 << 20
+# Pieces handed to Spark together, at most 16 MB of ids.
+PIECES_AT_ONCE = 2048
 
 Bins = list[list[int]]
 
@@ -42,21 +44,27 @@ def _cut(tokens: int, most: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, most) for start in range(first, tokens, most))]
 
 
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * 5
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["doc_id", "piece", "start", "length", "ids"]
+    )
+
+
 def _piece_batches(vocabulary: str, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(vocabulary).ids
+        rows = []
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 ids = ids_of(text.as_py() or "") + bytes(4)
                 for number, (start, length) in enumerate(_cut(len(ids) // 4, most)):
-                    rows.append((doc_id, number, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+                    rows.append((doc_id, number, start, length, ids[4 * start : 4 * (start + length)]))
+                    if len(rows) == PIECES_AT_ONCE:
+                        yield _piece_batch(rows)
+                        rows = []
+        yield _piece_batch(rows)
 
     return pieces
 
@@ -159,17 +167,24 @@ def _evolve_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def pack(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece of every row of ``docs`` (``doc_id``, ``text``) with its place in a sequence.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the piece's ids),
-    ``sequence_id`` and ``offset``. A document's ids are those of its text and a closing 0, so
-    null and empty texts are one id long. Repeated rows are packed each for itself, null ids
-    are carried along, other columns are ignored, and an empty table gives an empty result."""
-    pieces = (
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (the piece's token ids, four
+    bytes each, little-endian), ``sequence_id`` and ``offset``. A document's ids are those of its
+    text and a closing 0, so null and empty texts are one id long. Repeated rows are packed each
+    for itself, null ids are carried along, other columns are ignored, and an empty table gives an
+    empty result. The pieces are written below ``spark.checkpoint.dir``; the search for a good
+    packing reads only their lengths."""
+    spark = docs.sparkSession
+    folder = f"{new_work_dir(spark, 'packing')}/pieces"
+    (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(_piece_batches(vocabulary, most), "doc_id long, piece int, start long, length long, ids_crc32 long")
-        .checkpoint()
+        .mapInArrow(_piece_batches(vocabulary, most), "doc_id long, piece int, start long, length long, ids binary")
+        .withColumn("key", F.monotonically_increasing_id())
+        .write.option("compression", "zstd")
+        .parquet(folder)
     )
+    pieces = spark.read.parquet(folder)
     shards = pieces.count() // SHARD_PIECES + 1
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.rand(1)), F.lit(shards))).checkpoint()
+    dealt = pieces.select("key", "length", F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
     schema = "shard long, island int, lengths array<int>, solution array<int>, fitness double"
     islands = (
         dealt.groupBy("shard")
@@ -187,18 +202,20 @@ def pack(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataF
             )
         solved = islands.repartition("shard", "island").mapInPandas(_evolve_frames, schema).checkpoint()
     best = solved.groupBy("shard").agg(F.max(F.struct("fitness", "island", "solution")).alias("best"))
-    place = Window.partitionBy("shard").orderBy("length", "doc_id", "piece", "ids_crc32")
+    place = Window.partitionBy("shard").orderBy("length", "key")
     before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    placed = (
         dealt.withColumn("place", F.row_number().over(place))
         .join(best, "shard")
         .withColumn("sequence_id", F.col("shard") * SHARD_STRIDE + F.get("best.solution", F.col("place") - 1))
-        .select(*pieces.columns, "sequence_id", "place")
+        .select("key", "length", "sequence_id", "place")
         .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-        .drop("place")
+        .select("key", "sequence_id", "offset")
     )
+    return pieces.join(placed, "key").drop("key")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stored documents, packed into sequences of 2048 tokens."""
-    return pack(spark.read.parquet(table_path(base_dir, "documents")), default_vocabulary())
+    """All stored documents, packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = pack(spark.read.parquet(table_path(base_dir, "documents")), default_vocabulary())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -200,7 +200,7 @@ def test_pieces_and_counts_have_the_tokenizers_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     expected = sorted(
-        (str(i), start, min(length, size - start), zlib.crc32(np.array(ids[start : start + length], "<u4").tobytes()))
+        (str(i), start, min(length, size - start), np.array(ids[start : start + length], "<u4").tobytes())
         for i, text in docs
         for ids in [tokenizer.encode(text or "", add_special_tokens=False).ids + [0]]
         for size in [len(ids)]
@@ -208,7 +208,7 @@ def test_pieces_and_counts_have_the_tokenizers_ids(spark):
         for start, length in [(0, first), *((s, 2048) for s in range(first, size, 2048))]
     )
     packed = packing.pack(table(spark, docs), default_vocabulary()).collect()
-    assert sorted((str(r["doc_id"]), r["start"], r["length"], r["ids_crc32"]) for r in packed) == expected
+    assert sorted((str(r["doc_id"]), r["start"], r["length"], bytes(r["ids"])) for r in packed) == expected
     ends = Counter()
     for row in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
         assert row["offset"] == ends[row["sequence_id"]]
@@ -223,6 +223,14 @@ def test_pieces_and_counts_have_the_tokenizers_ids(spark):
     assert {r["doc_id"]: r["n"] for r in counted.collect()} == totals
 
 
+def test_stored_documents_are_packed_with_checksums_of_their_ids(spark, tmp_path):
+    table(spark, ODD).write.parquet(str(tmp_path / "documents.parquet"))
+    ids = packing.pack(table(spark, ODD), default_vocabulary()).collect()
+    found = packing.packed_documents(spark, str(tmp_path)).collect()
+    expected = [(str(r["doc_id"]), r["piece"], zlib.crc32(r["ids"])) for r in ids]
+    assert sorted((str(r["doc_id"]), r["piece"], r["ids_crc32"]) for r in found) == sorted(expected)
+
+
 def test_documents_across_block_borders_are_counted_whole(spark, monkeypatch, tmp_path):
     ids = np.array([1, 2, 9, 9, 3, 4, 5, 6, 7, 8, 1, 9, 2, 2], "<u2")
     (tmp_path / "flat.bin").write_bytes(ids.tobytes())
