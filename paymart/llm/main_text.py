@@ -20,71 +20,111 @@ from pyspark.sql import functions as F
 from paymart.sources.tables import table_path
 
 # Elements whose content is not text of the page.
-_RAW = "script|style|noscript|template|textarea|iframe|object|svg|math|head|select|button"
+_RAW = "script|style|noscript|template|textarea|iframe|object|svg|math|select|button"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<title(?=[\s/>]).*?(?:</title\s*>|(?=</head|<body)|\Z)|<({_RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 CONTAINERS = frozenset("html body div section article main nav header footer aside form ul ol dl table td figure dialog".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-NEVER_TEXT = frozenset("nav footer aside form dialog menu".split())
-# Words in class names, ids and roles of page parts that are not the article.
-NOT_ARTICLE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|social|"
-    r"sponsor(?:ed)?|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[^a-z])"
+BESIDE = frozenset("nav footer aside dialog menu".split())
+NEVER_HIDDEN = frozenset("html body main article".split())
+# Class names, ids and roles of page parts that are not the article. They count as whole names, so
+# that the "has-sidebar" of a wrapper is none of them.
+_PART = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|consent|cookies?|footer|"
+    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|"
+    r"sponsor(?:ed)?|subscribe|toolbar|widget|complementary|contentinfo|search)"
 )
+_REPLIES = r"(?:comments?|replies|disqus)"
+_MORE = rf"(?:[-_]+(?:{_PART}|{_REPLIES}|area|bar|block|box|buttons?|links?|list|section|thread|\d+))*(?!\S)"
+NOT_ARTICLE = re.compile(rf"(?<!\S){_PART}{_MORE}")
+REPLIES = re.compile(rf"(?<!\S){_REPLIES}{_MORE}")
 DIGITS = re.compile(r"\d+")
 
-Part = tuple[str, str, bool]
+# A container's path, a text in it, whether that is link text, and whether it is a main heading.
+Part = tuple[str, str, bool, bool]
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's tag with its first class, numbers left out; whether it holds no article."""
+def _label(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """A container's tag with its first class, numbers left out; whether it looks like a part of
+    the page other than the article; whether it is one that may well be longer than the article."""
     found = {name.lower(): a or b or c for name, a, b, c in _NAMES.findall(attributes)}
     named = " ".join(found.values()).lower()
     first = DIGITS.sub("", (found.get("class") or "").lower()).split()
-    return ".".join([tag, *first[:1]]), tag in NEVER_TEXT or bool(named and NOT_ARTICLE.search(named))
+    beside = tag in BESIDE or bool(named and REPLIES.search(named))
+    other = tag not in NEVER_HIDDEN and (beside or tag == "form" or bool(named and NOT_ARTICLE.search(named)))
+    return ".".join([tag, *first[:1]]), other, other and beside
 
 
-def parts(html: str) -> Iterator[Part]:
-    """Pieces of text in page order, with their container's path and whether they are link text.
+class _Container:
+    """A container of one page, with the length of the text in it outside links."""
 
-    White space stands for the borders of blocks. Parts that hold no article are left out."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    link = False
+    def __init__(self, path: str, above: _Container | None, other: bool = False, beside: bool = False) -> None:
+        self.path, self.above, self.other = path, above, other
+        self.own_beside = beside
+        self.beside = beside or bool(above and above.beside)
+        self.length = 0
+        self.hidden = False
+
+
+def parts(html: str) -> list[Part]:
+    """Pieces of text in page order, with their container's path.
+
+    White space stands for the borders of blocks. Parts of the page that are not the article are
+    left out. One that holds most of the page's text is taken for a wrapper and stays, unless it is
+    of a kind that can outgrow an article, such as comments, and the article stands elsewhere."""
+    page = _Container("", None)
+    containers = [page]
+    stack = [("", page)]
+    found: list[tuple[_Container, str, bool, bool]] = []
+    link = title = article = False
     at = 0
     for token in _TOKEN.finditer(html):
-        _, path, hidden = stack[-1]
-        if token.start() > at and not hidden:
-            yield path, unescape(html[at : token.start()]), link
+        inner = stack[-1][1]
+        if token.start() > at:
+            found.append((inner, html[at : token.start()], link, title))
         at = token.end()
         closing, tag = token[2], (token[3] or "").lower()
         if not tag:
             continue
         if tag == "a":
             link = not closing
-        if tag not in INLINE and not hidden:
-            yield path, " ", link
+        if tag not in INLINE:
+            found.append((inner, " ", link, False))
+        if tag == "h1":
+            title = not closing
+            article |= not inner.beside
         if tag in CONTAINERS or tag == "menu":
             if not closing:
-                label, other = _label(tag, token[4])
+                label, other, beside = _label(tag, token[4])
                 # A header above the article is the page's; one inside it belongs to the text.
-                other |= tag == "header" and not any(name in ("article", "main") for name, _, _ in stack)
-                stack.append((tag, f"{path}/{label}", hidden or other))
-            elif any(name == tag for name, _, _ in stack):
+                if tag == "header" and not any(name in ("article", "main") for name, _ in stack):
+                    other = beside = True
+                containers.append(_Container(f"{inner.path}/{label}", inner, other, beside))
+                stack.append((tag, containers[-1]))
+                article |= tag in ("article", "main") and not inner.beside
+            elif any(name == tag for name, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-    if at < len(html) and not stack[-1][2]:
-        yield stack[-1][1], unescape(html[at:]), link
+    if at < len(html):
+        found.append((stack[-1][1], html[at:], link, title))
+    for inner, text, linked, _ in found:
+        inner.length += 0 if linked else len(text.strip())
+    for inner in reversed(containers[1:]):
+        inner.above.length += inner.length
+    for inner in containers[1:]:
+        wrapper = 2 * inner.length > page.length and not (inner.own_beside and article)
+        inner.hidden = inner.above.hidden or (inner.other and not wrapper)
+    return [(inner.path, unescape(text), linked, heading) for inner, text, linked, heading in found if not inner.hidden]
 
 
 def best_container(found: list[Part]) -> str:
     """The deepest container that holds most of the page's text outside links."""
     weight: dict[str, int] = defaultdict(int)
-    for path, text, link in found:
+    for path, text, link, _ in found:
         weight[path] += -len(text.strip()) if link else len(text.strip())
     whole: dict[str, int] = defaultdict(int)
     for path, own in weight.items():
@@ -98,7 +138,7 @@ def best_container(found: list[Part]) -> str:
 def text_below(found: list[Part], container: str) -> str:
     """Text of a container with single spaces."""
     inside = container + "/"
-    return " ".join("".join(text for path, text, _ in found if path == container or path.startswith(inside)).split())
+    return " ".join("".join(text for path, text, *_ in found if path == container or path.startswith(inside)).split())
 
 
 def host_of(url: Column) -> Column:
@@ -109,7 +149,7 @@ def host_of(url: Column) -> Column:
 
 def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        best = [best_container(list(parts(html.as_py() or ""))) for html in batch["html"]]
+        best = [best_container(parts(html.as_py() or "")) for html in batch["html"]]
         yield pa.RecordBatch.from_arrays([batch["host"], pa.array(best, pa.string())], ["host", "path"])
 
 
@@ -118,7 +158,7 @@ def _text_batches(extra: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iter
         for batch in batches:
             texts = []
             for html, path in zip(batch["html"], batch["path"].to_pylist(), strict=True):
-                found = list(parts(html.as_py() or ""))
+                found = parts(html.as_py() or "")
                 texts.append((text_below(found, path) if path else "") or text_below(found, best_container(found)))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in extra), pa.array(texts, pa.string())], [*extra, "text"])
 

@@ -41,3 +41,24 @@ def test_article_is_taken_from_the_path_the_host_agrees_on(spark):
     assert found[10]["text"] == found[11]["text"] == "A & B First para­graph goes on. Short."
     assert (found[12]["text"], found[12]["n_chars"]) == ("", 0)
     assert found[13]["text"] == "plain < text"
+
+
+def texts_of(spark, pages: list[str]) -> list[str]:
+    """Main texts of pages that each have a host of their own."""
+    rows = [(i, f"http://host{i}.example/", html, "p", 1) for i, html in enumerate(pages)]
+    return [r["text"] for r in main_text.extract(spark.createDataFrame(rows, SCHEMA)).orderBy("page_id").collect()]
+
+
+def test_wrappers_named_after_other_parts_are_not_hidden(spark):
+    text = "Long text of the article. " * 9
+    article = f"<div class='post'><p>{text}</p></div>"
+    pages = [
+        f"<html><head><title>T</title></head><body class='no-sidebar comments-open'>{article}</body></html>",
+        f"<body><div class='has-sidebar'>{article}</div><div class='sidebar'>More</div></body>",
+        f"<body><form action='/'><div class='menu'>Menu</div>{article}</form></body>",
+        f"<body><div class='widget'>{article}</div></body>",
+        f"<html><head><title>T</title><meta charset='utf-8'><body>{article}</body></html>",
+        f"<html><head><title>T</title>{article}</html>",
+        f"<body><article><p>{text}</p></article><div id='comments'><p>{'I agree. ' * 99}</p></div></body>",
+    ]
+    assert texts_of(spark, pages) == [text.strip()] * len(pages)
