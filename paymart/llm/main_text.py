@@ -1,9 +1,9 @@
 """Main text of web pages, found by a vote of each host's pages.
 
-Pages of one host share a layout. Every page scores its containers by the plain text in them
-and votes for the best, named by its generalised path of tags and classes. The path with the
-most votes on a host is then used for all of its pages, so that a page with little text, or
-with a long menu, is still read from the right place.
+Pages of one host share a layout. Every page votes for the innermost container that still holds
+practically all of its plain text, named by its generalised path of tags and classes. The path
+with the most votes on a host is then used for all of its pages, or the nearest container around
+it where a page has more text than that path holds.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ _MORE = rf"(?:[-_]+(?:{_PART}|{_REPLIES}|area|bar|block|box|buttons?|links?|list
 NOT_ARTICLE = re.compile(rf"(?<!\S){_PART}{_MORE}")
 REPLIES = re.compile(rf"(?<!\S){_REPLIES}{_MORE}")
 DIGITS = re.compile(r"\d+")
+_LETTER = re.compile(r"\w")
+# Share of a container's text that an inner one must hold to be read in its place.
+PRACTICALLY_ALL = 0.98
 
 # A container's path, a text in it, whether that is link text, and whether it is a main heading.
 Part = tuple[str, str, bool, bool]
@@ -121,18 +124,39 @@ def parts(html: str) -> list[Part]:
     return [(inner.path, unescape(text), linked, heading) for inner, text, linked, heading in found if not inner.hidden]
 
 
-def best_container(found: list[Part]) -> str:
-    """The deepest container that holds most of the page's text outside links."""
-    weight: dict[str, int] = defaultdict(int)
-    for path, text, link, _ in found:
-        weight[path] += -len(text.strip()) if link else len(text.strip())
+def best_container(found: list[Part], within: str | None = None) -> str:
+    """The deepest container that holds practically all of the page's text outside links.
+
+    No step down leaves out a main heading, text that stands directly in the outer container, or
+    more than a small share of the rest. ``within`` allows only steps towards that container."""
+    own: dict[str, int] = defaultdict(int)
+    titles: dict[str, int] = defaultdict(int)
+    for path, text, link, title in found:
+        if (title or not link) and _LETTER.search(text):
+            own[path] += len(text.strip())
+            titles[path] += title
     whole: dict[str, int] = defaultdict(int)
-    for path, own in weight.items():
+    headings: dict[str, int] = defaultdict(int)
+    inner: dict[str, set[str]] = defaultdict(set)
+    for path, length in own.items():
         steps = path.split("/")
+        above = None
         for depth in range(1, len(steps) + 1):
-            whole["/".join(steps[:depth])] += own
-    most = max(whole.values(), default=0)
-    return max((path for path, w in whole.items() if 2 * w > most), key=lambda p: (p.count("/"), whole[p], p), default="")
+            step = "/".join(steps[:depth])
+            whole[step] += length
+            headings[step] += titles[path]
+            if above is not None:
+                inner[above].add(step)
+            above = step
+    at = ""
+    while at != within and not own.get(at) and inner[at]:
+        below = max(inner[at], key=lambda p: (whole[p], p))
+        if within is not None and not f"{within}/".startswith(f"{below}/"):
+            break
+        if headings[below] < headings[at] or whole[below] < PRACTICALLY_ALL * whole[at]:
+            break
+        at = below
+    return at
 
 
 def text_below(found: list[Part], container: str) -> str:
@@ -159,7 +183,8 @@ def _text_batches(extra: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iter
             texts = []
             for html, path in zip(batch["html"], batch["path"].to_pylist(), strict=True):
                 found = parts(html.as_py() or "")
-                texts.append((text_below(found, path) if path else "") or text_below(found, best_container(found)))
+                known = path if path and text_below(found, path) else None
+                texts.append(text_below(found, best_container(found, known)))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in extra), pa.array(texts, pa.string())], [*extra, "text"])
 
     return extract
@@ -170,7 +195,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space is turned into single spaces, and nothing
     else is dropped or cut. A null or empty html gives an empty text. Pages without a host, and
-    pages that lack their host's container, are read from their own best container. Repeated
+    pages that lack their host's container, are read from their own best container; a page with
+    text around its host's container is read from the one that holds both. Repeated
     rows are kept, and other columns are ignored."""
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
     votes = rows.where("host is not null").select("host", "html").mapInArrow(_vote_batches, "host string, path string")

@@ -62,3 +62,25 @@ def test_wrappers_named_after_other_parts_are_not_hidden(spark):
         f"<body><article><p>{text}</p></article><div id='comments'><p>{'I agree. ' * 99}</p></div></body>",
     ]
     assert texts_of(spark, pages) == [text.strip()] * len(pages)
+
+
+def test_no_part_of_an_article_is_left_out(spark):
+    body = "Long text of the article. " * 60
+    half = "One half of it. " * 9
+    pages = [
+        f"<body><article><h1>Title</h1><p>Intro.</p><div class='body'><p>{body}</p></div></article></body>",
+        f"<body><article><div class='top'><h1><a href='/'>Title</a></h1> Intro.</div><div class='body'><p>{body}</p></div></article></body>",
+        f"<body><article><section class='a'>{half}</section><section class='b'>{half * 2}</section></article></body>",
+        f"<body><nav><a href='/'>Home</a></nav><div class='menu'>Menu</div><div class='post'><p>{body}</p></div></body>",
+    ]
+    whole = f"Title Intro. {body.strip()}"
+    assert texts_of(spark, pages) == [whole, whole, (half * 3).strip(), body.strip()]
+
+
+def test_a_page_with_more_around_its_hosts_container_is_read_whole(spark):
+    text = "Long text of the article. " * 9
+    pages = [f"<article><div class='body'>{text}</div></article>"] * 3
+    pages.append(f"<article><h1>Title</h1><div class='body'>{text}</div></article>")
+    rows = [(i, "http://host.example/", html, "p", 1) for i, html in enumerate(pages)]
+    found = main_text.extract(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict.fromkeys(range(3), text.strip()) | {3: f"Title {text.strip()}"}
