@@ -1,9 +1,9 @@
 """Licence notices in documents, by a positional index of rare licence words.
 
 An index lists where each word stands in a set of licence notices. In a document only the
-rarest licence words (by how few notices have them) are looked up; each pairs its place in the
-document with its places in the notices, and a notice is likely where many of them agree on
-the distance between the two. It is reported when its mandatory phrases then stand near there.
+licence words that few notices have are looked up; each pairs its place in the document with
+its places in the notices, and a notice is likely where many of them agree on the distance
+between the two. It is reported when its mandatory phrases then stand near there.
 """
 
 from __future__ import annotations
@@ -80,9 +80,7 @@ NOTICES = (
 # Words of five letters or more that stand in at most this many notices are rare.
 RARE_IN = 2
 RARE_LETTERS = 5
-# Distinct licence words looked up in a document, rarest first.
-LOOKED_UP = 24
-# Distinct looked-up words that must agree on a notice's place, within some words.
+# Distinct rare words that must agree on a notice's place, within some words.
 MIN_AGREEING = 4
 DRIFT = 8
 
@@ -133,11 +131,9 @@ def _phrase_starts(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 def _notices(words: np.ndarray, rare_at: np.ndarray) -> Iterator[tuple[str, float]]:
     """Labels of the notices in a document, with the share of their words found there."""
     index = _index()
-    found = words[rare_at].tolist()
-    chosen = set(sorted(set(found), key=lambda w: (-index.idf[w], w))[:LOOKED_UP])
     votes: dict[tuple[int, int], set[int]] = defaultdict(set)
-    for at, word in zip(rare_at.tolist(), found, strict=True):
-        for notice, place in index.places[word] if word in chosen else ():
+    for at, word in zip(rare_at.tolist(), words[rare_at].tolist(), strict=True):
+        for notice, place in index.places[word]:
             spot = (at - place) // DRIFT
             votes[notice, spot].add(word)
             votes[notice, spot + 1].add(word)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -247,3 +248,15 @@ def test_licence_phrases_and_notices(spark):
     assert found[1]["base_labels"] == found[1]["labels"] == "cc-by-nc,mit"
     assert (found[2]["base_labels"], found[2]["labels"]) == ("", "mit-text")
     assert found[3]["score"] == 0
+
+
+def test_every_notice_of_a_file_with_many_is_found(spark):
+    groups = [(i, group) for i, group in enumerate([*itertools.combinations(licenses.NOTICES, 3), licenses.NOTICES])]
+    docs = [(i, f" {prose(20)} ".join(text for _, text, _ in group)) for i, group in groups]
+    rare = " ".join(sorted({w for _, text, _ in licenses.NOTICES for w in text.split()}))
+    docs += [(100 + i, f"{rare} {prose(50)} {text}") for i, (_, text, _) in enumerate(licenses.NOTICES)]
+    found = {r["doc_id"]: set(r["labels"].split(",")) for r in licenses.scan(table(spark, docs)).collect()}
+    for i, group in groups:
+        assert {label for label, *_ in group} <= found[i]
+    for i, (label, *_) in enumerate(licenses.NOTICES):
+        assert label in found[100 + i]
