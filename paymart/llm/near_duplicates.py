@@ -10,6 +10,7 @@
    huge group with a few comparisons each.
 4. What is left are members of a band that are still in different groups. They are compared in
    blocks of bounded size, each pair in the first band it shares, and only links are returned.
+   Bands of two hold a single pair, which the last turn before has always compared.
 
 A link counts only after the full shingle sets were compared. No step gathers a whole group,
 and no step lists all pairs of one.
@@ -122,11 +123,20 @@ def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose sketches agree enough for similar sets, with their agreement."""
+    left = pairs.join(nodes.select(F.col("id").alias("a"), "bands"), "a")
+    both = left.join(nodes.select(F.col("id").alias("b"), F.col("bands").alias("other")), "b")
+    scored = both.select(*pairs.columns, _sketch_agreement("bands", "other").alias("agreement"))
+    return scored.where(F.col("agreement") >= MIN_AGREEMENT)
+
+
 def _leader_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """Each node with the leaders outside its group that its sketch agrees with most.
 
     A band's leader is the least id after an exclusive or with a hash of the band and the
-    turn: a random choice that needs no second look at the members."""
+    turn: a random choice that needs no second look at the members. The last turn also returns
+    every such pair of a band of two, which no later step compares."""
     labelled = _labelled(members, groups)
     mask = F.xxhash64("bucket", F.lit(turn))
     leaders = (
@@ -136,17 +146,15 @@ def _leader_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame, turn:
             "bucket", F.col("least.mixed").bitwiseXOR(mask).alias("leader"), F.col("least.component").alias("its_component")
         )
     )
-    tried = labelled.join(leaders, "bucket").where("component != its_component").select("id", "leader").distinct()
-    sketched = tried.join(nodes.select("id", "bands"), "id").join(
-        nodes.select(F.col("id").alias("leader"), F.col("bands").alias("other")), "leader"
-    )
-    scored = sketched.select("id", "leader", _sketch_agreement("bands", "other").alias("agreement"))
-    best = Window.partitionBy("id").orderBy(F.desc("agreement"), "leader")
+    outside = labelled.join(leaders, "bucket").where("component != its_component")
+    tried = outside.groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).agg(F.min("size").alias("size"))
+    alone = (F.col("size") == 2) & F.lit(turn == LEADER_TURNS - 1)
+    best = Window.partitionBy("a").orderBy(F.desc("agreement"), "b")
     return (
-        scored.where(F.col("agreement") >= MIN_AGREEMENT)
+        _agreeing(tried, nodes)
         .withColumn("place", F.row_number().over(best))
-        .where(F.col("place") <= LEADERS)
-        .select(F.col("id").alias("a"), F.col("leader").alias("b"))
+        .where((F.col("place") <= LEADERS) | alone)
+        .select("a", "b")
     )
 
 
@@ -183,7 +191,7 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _remaining_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links within a band between nodes that are in different groups so far.
+    """Links within a band of three or more between nodes that are in different groups so far.
 
     In each band, all nodes outside its largest group are held against all its nodes. Both
     sides are dealt into blocks of bounded size, so a band of any size fits."""

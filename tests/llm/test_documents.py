@@ -94,6 +94,14 @@ def test_large_near_group_is_linked_as_brute_force_links_it(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
 
 
+def test_pairs_alone_in_a_band_are_compared_whatever_other_leaders_there_are(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEADERS", 0)
+    texts = [prose(200) for _ in range(6)]
+    docs = [(i, text) for i, text in enumerate(texts)] + [(10 + i, changed(text, 50, 120)) for i, text in enumerate(texts[:4])]
+    found = near_duplicates.near_duplicates(table(spark, docs)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 10 for i, _ in docs}
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     items = [(1, prose(30)), (2, prose(14)), (3, "too short to tell"), (4, None)]
     docs = [
