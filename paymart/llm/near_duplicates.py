@@ -5,6 +5,7 @@
    passage copied a million times costs one row from here on.
 2. The sketch is cut into 32 bands of 4 coordinates. Representatives that share a band are
    candidates: a pair with similarity 0.75 shares none with a probability of 5 in a million.
+   With the sketches that agree too little to be compared, 6 in a million are overlooked.
 3. In a few turns, each representative is compared with the most similar of the randomly drawn
    leaders of its bands that are not yet in its group. That links nearly all members of even a
    huge group with a few comparisons each.
@@ -33,9 +34,9 @@ from paymart.llm.components import components
 from paymart.sources.tables import table_path
 
 SIMILARITY_PERCENT = 75
-# Sketches agree in 75% of their coordinates on average, with a deviation of 4%: four
-# deviations below, a similar pair is overlooked once in 30,000 times.
-MIN_AGREEMENT = 0.6
+# Sketches of a pair with similarity 0.75 agree in under 55% of their coordinates once in two
+# million times (binomial), far less often than such a pair shares no band.
+MIN_AGREEMENT = 0.55
 LEADERS = 2
 LEADER_TURNS = 2
 BLOCK = 1024
