@@ -20,23 +20,26 @@ from paymart.schemas import RATE_COLUMNS, TRANSACTIONS, TX_COLUMNS, TableSpec
 REASON = "reject_reason"
 
 
-def _reasons(*checks: tuple[Column, str]) -> Column:
-    """Semicolon-joined names of the failed checks, or NULL when every check passes."""
-    parts = [F.when(cond, F.lit(text)) for cond, text in checks]
-    joined = F.concat_ws("; ", *parts)
-    return F.when(joined != "", joined)
-
-
-def conform_transactions(batch: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
-    """Round ``transaction_dt`` half up to whole seconds and flag rows the staged table cannot
-    hold: missing id or time, or text longer than its limit in characters. Text is kept as
-    written. Other columns pass through unchanged."""
-    checks = [
-        (F.col("operation_id").isNull(), "operation_id is null"),
-        (F.col("transaction_dt").isNull(), "transaction_dt is null"),
-    ] + [(too_long(c, n), f"{c} longer than {n} characters") for c, n in spec.max_lengths.items()]
+def _first_reason(*checks: tuple[Column, str]) -> Column:
+    """Text of the first failed check, or NULL when every check passes."""
+    return F.coalesce(*[F.when(cond, F.lit(text)) for cond, text in checks])
+
+
+def conform_transactions(
+    batch: DataFrame, spec: TableSpec = TRANSACTIONS, required: tuple[str, ...] = ("operation_id", "transaction_dt")
+) -> DataFrame:
+    """Round ``transaction_dt`` half up to whole seconds and flag rows that lack a ``required``
+    column or hold text longer than its limit in characters. A row with several faults is
+    flagged for the first faulty column in table order. Text is kept as written. Other
+    columns pass through unchanged."""
+    checks = []
+    for c in spec.columns:
+        if c in required:
+            checks.append((F.col(c).isNull(), f"null {c}"))
+        if c in spec.max_lengths:
+            checks.append((too_long(c, spec.max_lengths[c]), f"too long {c}"))
     return batch.withColumn("transaction_dt", round_to_second("transaction_dt")).withColumn(
-        REASON, _reasons(*checks)
+        REASON, _first_reason(*checks)
     )
 
 
@@ -46,13 +49,16 @@ def conform_currencies(batch: DataFrame) -> DataFrame:
     is kept as NULL."""
     rate = F.round(F.col("currency_with_div"), 3)
     checks = [
-        (F.col("date_update").isNull(), "date_update is null"),
-        (F.col("currency_code").isNull(), "currency_code is null"),
-        (F.col("currency_code_with").isNull(), "currency_code_with is null"),
-        (rate.isNotNull() & ((rate >= 100) | (rate < F.lit(-99.999).cast("decimal(6,3)"))), "rate out of range"),
+        (F.col("date_update").isNull(), "null date_update"),
+        (F.col("currency_code").isNull(), "null currency_code"),
+        (F.col("currency_code_with").isNull(), "null currency_code_with"),
+        (
+            rate.isNotNull() & ((rate >= 100) | (rate < F.lit(-99.999).cast("decimal(6,3)"))),
+            "out of range currency_with_div",
+        ),
     ]
     return (
-        batch.withColumn(REASON, _reasons(*checks))
+        batch.withColumn(REASON, _first_reason(*checks))
         .withColumn("date_update", round_to_second("date_update"))
         .withColumn("currency_with_div", to_rate("currency_with_div"))
     )

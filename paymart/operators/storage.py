@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -29,13 +28,25 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _is_absent(error: AnalysisException) -> bool:
+    """Whether a read failed only because its path does not exist or holds no file."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def _listed_files(spark: SparkSession, path: str) -> list[str]:
+    """Parquet files under ``path`` (driver-side metadata); none when it does not exist."""
+    try:
+        return spark.read.format("parquet").load(path).inputFiles()
+    except AnalysisException as error:
+        if _is_absent(error):
+            return []
+        raise
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """Values of partition ``column`` that hold files under ``path``, from the file listing
     (driver-side metadata; no rows are read)."""
-    try:
-        files = spark.read.format("parquet").load(path).inputFiles()
-    except AnalysisException:
-        return set()
+    files = _listed_files(spark, path)
     pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
     return {m.group(1) for f in files for m in [pattern.search(f)] if m}
 
@@ -73,10 +84,15 @@ class PartitionedTable:
     # -- reading --------------------------------------------------------------------
     def read(self) -> DataFrame:
         """All rows with the partition columns; an absent table reads as empty."""
+        return self._read_or_empty(self.spark.read.schema(self.stored_schema), self.path)
+
+    def _read_or_empty(self, reader: DataFrameReader, path: str) -> DataFrame:
         try:
-            return self.spark.read.schema(self.stored_schema).parquet(self.path)
-        except AnalysisException:
-            return empty_frame(self.spark, self.stored_schema)
+            return reader.parquet(path)
+        except AnalysisException as error:
+            if _is_absent(error):
+                return empty_frame(self.spark, self.stored_schema)
+            raise
 
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """Rows whose first partition column has one of ``values``. Only those folders are
@@ -86,10 +102,8 @@ class PartitionedTable:
         if not wanted:
             return empty_frame(self.spark, self.stored_schema)
         pattern = f"{self.path}/{self.partition_columns[0]}={{{','.join(wanted)}}}"
-        try:
-            return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(pattern)
-        except AnalysisException:
-            return empty_frame(self.spark, self.stored_schema)
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.path)
+        return self._read_or_empty(reader, pattern)
 
     def rows(self) -> DataFrame:
         """All rows without the partition columns."""
@@ -172,10 +186,7 @@ class PartitionedTable:
         empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{sub}")
 
     def _partitions_under(self, path: str) -> set[tuple[str, ...]]:
-        try:
-            files = self.spark.read.format("parquet").load(path).inputFiles()
-        except AnalysisException:
-            return set()
+        files = _listed_files(self.spark, path)
         pattern = re.compile("/".join(rf"{re.escape(c)}=([^/]+)" for c in self.partition_columns) + "/")
         return {m.groups() for f in files for m in [pattern.search(f)] if m}
 
@@ -217,8 +228,3 @@ class DayTable(PartitionedTable):
     def delete_day(self, day: dt.date | str) -> None:
         """Remove one day's rows; other days' files are not touched."""
         self.clear((as_date(day).isoformat(),))
-
-
-def scratch_path(root: str, label: str) -> str:
-    """A fresh scratch folder for one step of one run."""
-    return f"{root.rstrip('/')}/_scratch/{label}-{uuid.uuid4().hex[:12]}"

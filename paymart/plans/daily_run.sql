@@ -7,7 +7,7 @@ WITH conformed_tx AS (
     WHERE transaction_dt >= TIMESTAMP '2025-10-08 00:00:00' AND transaction_dt < TIMESTAMP '2025-10-09 00:00:00'
       AND operation_id IS NOT NULL AND length(operation_id) <= 60
       AND (country IS NULL OR length(country) <= 30)
-      AND (status IS NULL OR length(status) <= 30)
+      AND length(status) <= 30
       AND (transaction_type IS NULL OR length(transaction_type) <= 30)
 ),
 batch_tx AS (SELECT DISTINCT * FROM conformed_tx),

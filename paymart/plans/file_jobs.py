@@ -8,9 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators import cleaning, constraints
-from paymart.operators.cleaning import REASON
-from paymart.plans.staging import stage_batch
+from paymart.operators import constraints
+from paymart.plans.staging import FILES, conform_parsed, stage_batch
 from paymart.plans.warehouse import seeded_warehouse
 from paymart.schemas import CURRENCIES, RATE_COLUMNS, SRC_CURRENCIES, STG_TRANSACTIONS, TRANSACTIONS, TX_COLUMNS
 from paymart.operators.storage import empty_frame
@@ -72,20 +71,18 @@ def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.load_report(read_table(spark, base_dir, "landing_lines"))
 
 
-def _file_batch(lines: DataFrame, table: str, conform) -> DataFrame:
-    """Parsed landed records conformed for staging; a parse failure is the reject reason."""
-    parsed = landing.parse_records(lines, table).withColumnRenamed("line_text", "raw_record")
-    conformed = conform(parsed)
-    return conformed.withColumn(REASON, F.coalesce(F.col(landing.PARSE_REASON), F.col(REASON)))
+def landed_batch(lines: DataFrame, table: str) -> DataFrame:
+    """Landed records of ``table``, parsed and conformed for staging."""
+    return conform_parsed(landing.parse_records(lines, table).withColumnRenamed("line_text", "raw_record"), table)
 
 
 def stage_transactions_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged transactions after staging every landed transaction file."""
     wh = seeded_warehouse(spark, base_dir, "stage-transactions-files", ("transactions",))
     lines = read_table(spark, base_dir, "landing_lines")
-    batch = _file_batch(lines, "transactions", cleaning.conform_transactions)
+    batch = landed_batch(lines, "transactions")
     try:
-        stage_batch(wh, wh.transactions, TRANSACTIONS, batch, F.col("business_day"))
+        stage_batch(wh, wh.transactions, TRANSACTIONS, batch, F.col("business_day"), FILES)
     except constraints.ConstraintViolation:
         log.warning("staging from files stopped; the staged table is unchanged")
     return wh.transactions.rows().select(*TX_COLUMNS)
@@ -95,9 +92,9 @@ def stage_currencies_from_files(spark: SparkSession, base_dir: str) -> DataFrame
     """The staged rates after staging every landed rate file."""
     wh = seeded_warehouse(spark, base_dir, "stage-currencies-files", ("currencies",))
     lines = read_table(spark, base_dir, "landing_lines")
-    batch = _file_batch(lines, "currencies", cleaning.conform_currencies)
+    batch = landed_batch(lines, "currencies")
     try:
-        stage_batch(wh, wh.currencies, CURRENCIES, batch, F.col("business_day"))
+        stage_batch(wh, wh.currencies, CURRENCIES, batch, F.col("business_day"), FILES)
     except constraints.ConstraintViolation:
         log.warning("staging from files stopped; the staged table is unchanged")
     return wh.currencies.rows().select(*RATE_COLUMNS)

@@ -5,31 +5,43 @@
 * ``global_metrics/day=.../`` the mart, one partition per business day;
 * ``chargeback_index/day=.../`` operation and time of every staged chargeback event, kept
   by staging so that a mart refresh reads it instead of scanning all staged history;
-* ``rejected_data/table_name=.../business_day=.../`` quarantined input rows with a reason;
-* ``_scratch/``              each run's own intermediate copies, checked before publishing.
+* ``rejected_data/load_name=.../table_name=.../business_day=.../`` quarantined input rows of
+  all loads with a reason; a load replaces only what it rejected itself before;
+* ``_scratch/``              intermediate copies of runs that are going on or were stopped;
+* ``_publishing/``           notes of publishes that are going on (see ``operators.run_files``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-from paymart.operators.storage import DayTable, PartitionedTable, scratch_path
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from paymart.functions.dates import as_date
+from paymart.operators import run_files
+from paymart.operators.run_files import PublishNote, RunFolder
+from paymart.operators.storage import DayTable, PartitionedTable, partition_values
 from paymart.schemas import CHARGEBACK, CHARGEBACK_EVENTS, CURRENCIES, MART, TRANSACTIONS
 from paymart.session import new_work_dir
 from paymart.sources.tables import read_table
 
+# Folder of a run that holds the new content of the days it is about to publish.
+MERGED = "merged"
+
 REJECT_ROW = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
         T.StructField("raw_record", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("detail", T.StringType()),
     ]
 )
-REJECT_PARTITIONS = (T.StructField("table_name", T.StringType()), T.StructField("business_day", T.DateType()))
+REJECT_PARTITIONS = (
+    T.StructField("load_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("business_day", T.DateType()),
+)
 
 
 class Warehouse:
@@ -46,9 +58,48 @@ class Warehouse:
             spark, f"{self.root}/rejected_data", REJECT_ROW, REJECT_PARTITIONS, sort_columns=("source_file", "line_no")
         )
 
-    def scratch(self, label: str) -> str:
-        """A fresh folder for one step's intermediate table."""
-        return scratch_path(self.root, label)
+    def run(self, label: str) -> RunFolder:
+        """A folder for one run's intermediate tables, removed at the end of its ``with`` block."""
+        return RunFolder(self.spark, self.root, label)
+
+    def publish(self, target: DayTable, run: RunFolder, days, progress=lambda point: None) -> None:
+        """Replace ``days`` of ``target`` with the copy the run wrote to its folder ``MERGED``,
+        and the chargeback index with them. ``progress`` is called with ``noted``, ``replaced``
+        and ``published``; a stop at any of these points is made good by :meth:`resume`."""
+        days = [as_date(d) for d in days]
+        note = PublishNote(run, target.spec.name)
+        note.write([d.isoformat() for d in days])
+        progress("noted")
+        self._replace_days(target, run.folder(MERGED), days, run, progress)
+        note.remove()
+        progress("published")
+
+    def _replace_days(self, target: DayTable, merged: str, days, run: RunFolder, progress=lambda point: None) -> None:
+        target.publish_days(merged, days)
+        progress("replaced")
+        if target is self.transactions:
+            staged = self.spark.read.schema(target.stored_schema).parquet(merged)
+            self.reindex_chargebacks(staged, days, run.folder("chargeback-index"))
+
+    def resume(self, target: DayTable) -> None:
+        """Complete publishes of ``target`` that an earlier run left half-way when it stopped."""
+        for note, stopped_run, days in run_files.unfinished(self.spark, self.root, target.spec.name):
+            with self.run(f"{target.spec.name}-resume") as run:
+                self._replace_days(target, f"{stopped_run}/{MERGED}", [as_date(d) for d in days], run)
+            run_files.settle(self.spark, note)
+
+    def quarantine(self, load_name: str, table_name: str, rejected: DataFrame, days) -> None:
+        """File the rejects of one load of ``table_name`` over ``days``. What the same load
+        rejected there before is replaced; rejects of other loads stay."""
+        stored = f"{self.rejects.path}/load_name={load_name}/table_name={table_name}"
+        before = partition_values(self.spark, stored, "business_day") & {as_date(d).isoformat() for d in days}
+        self.rejects.write_partitions(
+            rejected.select("*", F.lit(load_name).alias("load_name"), F.lit(table_name).alias("table_name"))
+        )
+        if before:
+            now = {r[0].isoformat() for r in rejected.select("business_day").distinct().collect()}
+            for day in sorted(before - now):
+                self.rejects.clear((load_name, table_name, day))
 
     def seed(self, transactions: DataFrame | None, currencies: DataFrame | None, days=None) -> None:
         """Store existing staged tables in the day-partitioned layout (a one-time load);
@@ -86,7 +137,7 @@ class Warehouse:
     def rejected(self) -> DataFrame:
         """The quarantine, with table name and business day as columns."""
         return self.rejects.read().select(
-            "table_name", "business_day", "source_file", "line_no", "raw_record", "reason"
+            "load_name", "table_name", "business_day", "source_file", "line_no", "raw_record", "reason", "detail"
         )
 
 

@@ -20,7 +20,7 @@ PARSE_REASON = "parse_reason"
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{1,6})?\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,6})?\z"
 
 # Field layout of each landed table, in file order: (name, kind, Spark type).
 LAYOUTS = {

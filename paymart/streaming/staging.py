@@ -10,6 +10,7 @@ they touch. Seen rows are stored by (day, batch) so that a replayed batch is a n
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import reduce
 
@@ -20,9 +21,10 @@ from pyspark.sql import types as T
 from paymart.functions.dates import partition_day
 from paymart.operators import cleaning, merge
 from paymart.operators.cleaning import REASON
+from paymart.operators.run_files import RunFolder, exists
 from paymart.operators.storage import DayTable, PartitionedTable, partition_values
 from paymart.plans import refresh
-from paymart.plans.warehouse import Warehouse
+from paymart.plans.warehouse import MERGED, Warehouse
 from paymart.schemas import CHARGEBACK, DAY, STG_TRANSACTIONS, TRANSACTIONS, TX_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -42,65 +44,89 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, columns) -> DataFrame:
     return left.join(r, cond, "left_anti")
 
 
-def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int) -> tuple[list, str | None]:
+def batch_folder(wh: Warehouse, stream: str, batch_id: int) -> RunFolder:
+    """Where one micro-batch keeps what it is going to publish."""
+    return RunFolder(wh.spark, wh.root, f"stream-{stream}-{batch_id}", run_id="")
+
+
+def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int, stream: str = "arrivals") -> tuple[list, str | None]:
     """Apply one micro-batch of source rows to the staged table. Returns the touched days
     and a folder listing the operations whose chargeback status the batch may change (a
-    chargeback arrived, or a staged chargeback row was replaced)."""
+    chargeback arrived, or a staged chargeback row was replaced).
+
+    The new content is complete in the folder of the batch before anything is published. A
+    batch that is delivered again publishes that copy again instead of being merged twice.
+    ``stream`` tells the batches of different queries on one warehouse apart."""
+    run = batch_folder(wh, stream, batch_id)
+    if not exists(wh.spark, run.folder("ready/_SUCCESS")):
+        _prepare_batch(wh, arrivals, batch_id, stream, run)
+        wh.spark.range(1).write.mode("overwrite").parquet(run.folder("ready"))
+    touched = sorted(partition_values(wh.spark, run.folder("first"), DAY))
+    if not touched:
+        return [], None
+    target: DayTable = wh.transactions
+    target.publish_days(run.folder(MERGED), touched)
+    staged = wh.spark.read.schema(target.stored_schema).parquet(run.folder(MERGED))
+    wh.reindex_chargebacks(staged, touched, run.folder("chargeback-index"))
+    seen = seen_table(wh)
+    first = wh.spark.read.schema(seen.stored_schema).parquet(run.folder("first"))
+    seen.write_partitions(first.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    return touched, run.folder("chargeback-operations")
+
+
+def _prepare_batch(wh: Warehouse, arrivals: DataFrame, batch_id: int, stream: str, run: RunFolder) -> None:
+    """Quarantine the batch's rejects and write to its folder: the rows seen for the first time
+    (``first``), the new content of the days they touch and the operations whose chargeback
+    status may change."""
     spark = wh.spark
     conformed = cleaning.conform_transactions(arrivals)
-    landing = wh.scratch(f"stream-batch-{batch_id}")
     landed = (
         conformed.withColumn("batch_day", F.col("transaction_dt").cast("date"))
         .withColumn(DAY, partition_day("transaction_dt"))
         .withColumn("row_kind", F.when(F.col(REASON).isNull(), "kept").otherwise("rejected"))
     )
-    landed.write.mode("overwrite").partitionBy("row_kind", DAY).parquet(landing)
-    batch = spark.read.schema(landed.schema).parquet(landing)
-    rejected = batch.where(F.col("row_kind") == "rejected")
-    wh.rejects.write_partitions(
-        rejected.select(
+    landed.write.mode("overwrite").partitionBy("row_kind", DAY).parquet(run.folder("batch"))
+    batch = spark.read.schema(landed.schema).parquet(run.folder("batch"))
+    wh.quarantine(
+        f"stream-{stream}-{batch_id}",
+        TRANSACTIONS.name,
+        batch.where(F.col("row_kind") == "rejected").select(
             F.lit(None).cast("string").alias("source_file"),
             F.lit(None).cast("int").alias("line_no"),
             F.to_json(F.struct(*TX_COLUMNS, "replicated_at")).alias("raw_record"),
             F.col(REASON).alias("reason"),
-            F.lit(TRANSACTIONS.name).alias("table_name"),
+            F.lit(None).cast("string").alias("detail"),
             F.coalesce(F.col("batch_day"), F.col(DAY)).alias("business_day"),
-        )
+        ),
+        [],
     )
-    touched = sorted(partition_values(spark, f"{landing}/row_kind=kept", DAY))
-    if not touched:
-        return [], None
-    days = [F.lit(d).cast("date") for d in touched]
-    kept = batch.where((F.col("row_kind") == "kept")).select(*TX_COLUMNS, "replicated_at", DAY)
-    seen = seen_table(wh)
-    earlier = seen.read_partitions(touched).where(F.col("batch_id") != batch_id)
+    arrived = partition_values(spark, run.folder("batch/row_kind=kept"), DAY)
+    kept = batch.where(F.col("row_kind") == "kept").select(*TX_COLUMNS, "replicated_at", DAY)
+    earlier = seen_table(wh).read_partitions(arrived).where(F.col("batch_id") != batch_id)
     fresh = _null_safe_anti(kept, earlier, TX_COLUMNS)
-    first = fresh.groupBy(*TX_COLUMNS, DAY).agg(F.min("replicated_at").alias("replicated_at"))
+    new = fresh.groupBy(*TX_COLUMNS, DAY).agg(F.min("replicated_at").alias("replicated_at"))
+    new.write.mode("overwrite").partitionBy(DAY).parquet(run.folder("first"))
+    touched = sorted(partition_values(spark, run.folder("first"), DAY))
+    if not touched:
+        return
+    first = spark.read.schema(new.schema).parquet(run.folder("first"))
     key = list(TRANSACTIONS.merge_key)
     latest = first.where(merge.non_null_key(key)).groupBy(*key).agg(F.max("replicated_at").alias("_latest"))
-    survivors = first.join(latest, key, "left").where(
+    new_rows = first.join(latest, key, "left").where(
         F.col("_latest").isNull() | (F.col("replicated_at") == F.col("_latest"))
-    )
-    target: DayTable = wh.transactions
-    current = target.read_days(touched).select(*TX_COLUMNS)
-    new_rows = survivors.select(*TX_COLUMNS)
+    ).select(*TX_COLUMNS)
+    current = wh.transactions.read_days(touched).select(*TX_COLUMNS)
     replaced = current.join(new_rows.select(*key).where(merge.non_null_key(key)).distinct(), key, "left_semi")
-    cb_ops = wh.scratch(f"stream-chargeback-ops-{batch_id}")
     (
         new_rows.unionByName(replaced)
         .where(F.col("status") == CHARGEBACK)
         .select("operation_id")
         .distinct()
         .write.mode("overwrite")
-        .parquet(cb_ops)
+        .parquet(run.folder("chargeback-operations"))
     )
-    merged = target.with_day(merge.upsert(current, new_rows, TRANSACTIONS.merge_key))
-    staged_path = wh.scratch(f"stream-merged-{batch_id}")
-    staged = target.write_scratch(merged, staged_path)
-    target.publish_days(staged_path, touched)
-    wh.reindex_chargebacks(staged, touched, wh.scratch(f"stream-chargeback-index-{batch_id}"))
-    seen.write_partitions(first.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    return touched, cb_ops
+    merged = wh.transactions.with_day(merge.upsert(current, new_rows, TRANSACTIONS.merge_key))
+    wh.transactions.write_scratch(merged, run.folder(MERGED))
 
 
 def affected_mart_days(wh: Warehouse, touched: list, cb_ops: str | None) -> list:
@@ -124,11 +150,22 @@ def start_staging(
 ):
     """Start the streaming staging query (and, with ``keep_mart``, the mart restatement)."""
 
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    made: list[RunFolder] = []
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        touched, cb_ops = apply_arrivals(wh, df, batch_id)
+        folder = batch_folder(wh, stream, batch_id)
+        is_new = not exists(wh.spark, folder.path)
+        touched, cb_ops = apply_arrivals(wh, df, batch_id, stream)
         if keep_mart:
             days = affected_mart_days(wh, touched, cb_ops)
             refresh.refresh_days(wh, days, strict=False, enforce_rules=False)
+        # A batch's copy is needed until the next one shows that it was committed.
+        while made:
+            earlier = made.pop()
+            earlier.remove(earlier.path)
+        if is_new:
+            made.append(folder)
 
     writer = arrivals.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -123,4 +123,5 @@ def test_stage_from_csv_files_quarantines_malformed_records(spark, tmp_path):
     staging.stage_csv_files(wh, path, "transactions", DAY)
     assert _rows(wh) == [("a", "done", 5)]
     rej = wh.rejected().collect()
-    assert len(rej) == 1 and rej[0].raw_record.startswith("b,") and "amount" in rej[0].reason
+    assert len(rej) == 1 and rej[0].raw_record.startswith("b,")
+    assert rej[0].reason == "malformed" and "amount" in rej[0].detail

@@ -184,7 +184,7 @@ def _brute_force_parse(text, layout):
             except ValueError:
                 return None
         else:
-            if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,6})?", raw):
+            if not re.fullmatch(r"-?[0-9]+(\.[0-9]{1,6})?", raw):
                 return None
             try:
                 d = Decimal(raw)
