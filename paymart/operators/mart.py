@@ -4,9 +4,8 @@ Plan shape (one day or any range): the staged facts are scanned twice with colum
 once for chargeback operation ids over all history and once for the counted rows of the
 requested days (partition- or range-pruned). The counted rows are anti-joined with the
 chargebacks (a shuffle on ``operation_id``, or a broadcast when adaptive execution measures
-the chargeback side as small), then joined with a per-(day, currency) rate multiplier that
-is broadcast behind a row-count check, then aggregated by (day, currency) with partial
-aggregation before the shuffle.
+the chargeback side as small), then aggregated by (day, currency) with partial aggregation
+before the shuffle. Rates are joined last, to one row per day and currency.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.dates import as_date, day_of, midnight, within_days
-from paymart.functions.money import convert_amount, default_rate, ratio_half_up, to_cents
-from paymart.operators.joins import broadcast_if_small
+from paymart.functions.money import AMOUNT_TYPE, convert_amount, default_rate, ratio_half_up, to_cents
+from paymart.operators.joins import join_spread
 from paymart.schemas import CHARGEBACK, COUNTED_TYPES, DAY, DOLLAR_CODE, DONE, MART_COLUMNS
 
 DayArg = str | dt.date | None
@@ -110,8 +109,8 @@ def rate_multipliers(rates: DataFrame, first: DayArg = None, last: DayArg = None
 def with_usd(counted: DataFrame, rates: DataFrame, first: DayArg = None, last: DayArg = None) -> DataFrame:
     """Counted rows with ``usd_amount`` (amount times the sum of that day's dollar rates, or
     times 1 without a rate) and ``usd_abs_amount`` (the sum of the absolute products)."""
-    mult = broadcast_if_small(rate_multipliers(rates, first, last))
-    joined = counted.join(mult, ["business_day", "currency_code"], "left")
+    mult = rate_multipliers(rates, first, last)
+    joined = join_spread(counted, mult, ["business_day", "currency_code"], ["operation_id"])
     return joined.withColumn(
         "usd_amount", convert_amount("amount", F.coalesce("rate_sum", default_rate(F.lit(None))))
     ).withColumn(
@@ -120,14 +119,27 @@ def with_usd(counted: DataFrame, rates: DataFrame, first: DayArg = None, last: D
     )
 
 
-def aggregate_metrics(usd_rows: DataFrame) -> DataFrame:
-    """Group counted rows with dollar amounts into the mart's six columns."""
-    agg = usd_rows.groupBy("business_day", "currency_code").agg(
-        F.sum("usd_amount").alias("amount_exact"),
+def usd_totals(totals: DataFrame, rates: DataFrame, first: DayArg = None, last: DayArg = None) -> DataFrame:
+    """``totals`` per (business_day, currency_code, ...) with ``amount_exact``, their
+    ``amount_sum`` in dollars. Multiplying a sum by the day's multiplier is exact and equals
+    the sum of the converted amounts."""
+    joined = totals.join(rate_multipliers(rates, first, last), ["business_day", "currency_code"], "left")
+    return joined.withColumn("amount_exact", F.col("amount_sum") * F.coalesce("rate_sum", default_rate(F.lit(None))))
+
+
+def amount_sum() -> Column:
+    """Exact sum of the amounts of a group, in minor units."""
+    return F.sum(F.col("amount").cast(AMOUNT_TYPE)).alias("amount_sum")
+
+
+def aggregate_metrics(counted: DataFrame, rates: DataFrame, first: DayArg = None, last: DayArg = None) -> DataFrame:
+    """Group counted rows into the mart's six columns."""
+    agg = counted.groupBy("business_day", "currency_code").agg(
+        amount_sum(),
         F.count_distinct("operation_id").alias("cnt_transactions"),
         F.count_distinct("account_number_from").alias("cnt_accounts_make_transactions"),
     )
-    return agg.select(
+    return usd_totals(agg, rates, first, last).select(
         midnight(F.col("business_day")).alias("date_update"),
         F.col("currency_code").alias("currency_from"),
         to_cents("amount_exact").alias("amount_total"),
@@ -146,7 +158,7 @@ def global_metrics(
     counted = counted_rows(tx, first, last, chargebacks=chargebacks).select(
         "business_day", "operation_id", "account_number_from", "currency_code", "amount"
     )
-    return aggregate_metrics(with_usd(counted, rates, first, last)).select(*MART_COLUMNS)
+    return aggregate_metrics(counted, rates, first, last).select(*MART_COLUMNS)
 
 
 def sort_metrics(mart: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paymart.functions.dates import midnight
 from paymart.functions.money import convert_amount, default_rate, ratio_half_up, to_cents
 from paymart.operators import mart
+from paymart.operators.joins import join_spread
 from paymart.operators.graph import connected_components
 from paymart.schemas import MART_COLUMNS
 from paymart.sources.tables import read_table
@@ -47,13 +48,12 @@ def approx_global_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     aggregation pass with mergeable sketches instead of two exact distinct aggregations."""
     tx, rates = read_table(spark, base_dir, "stg_transactions"), read_table(spark, base_dir, "stg_currencies")
     counted = mart.counted_rows(tx).select("business_day", "operation_id", "account_number_from", "currency_code", "amount")
-    usd = mart.with_usd(counted, rates)
-    agg = usd.groupBy("business_day", "currency_code").agg(
-        F.sum("usd_amount").alias("amount_exact"),
+    agg = counted.groupBy("business_day", "currency_code").agg(
+        mart.amount_sum(),
         F.approx_count_distinct("operation_id", SKETCH_RSD).alias("n_ops"),
         F.approx_count_distinct("account_number_from", SKETCH_RSD).alias("n_acc"),
     )
-    return agg.select(
+    return mart.usd_totals(agg, rates).select(
         midnight(F.col("business_day")).alias("date_update"),
         F.col("currency_code").alias("currency_from"),
         to_cents("amount_exact").alias("amount_total"),
@@ -69,7 +69,7 @@ def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     tx, rates = read_table(spark, base_dir, "stg_transactions"), read_table(spark, base_dir, "stg_currencies")
     counted = mart.counted_rows(tx).where(F.col("currency_code").isNotNull())
     usd = mart.dollar_rates(rates).select("business_day", "currency_code", F.col("currency_with_div").alias("rate"))
-    values = counted.join(usd, ["business_day", "currency_code"], "left").select(
+    values = join_spread(counted, usd, ["business_day", "currency_code"], ["operation_id"]).select(
         "business_day", "currency_code", convert_amount("amount", default_rate("rate")).cast("double").alias("v")
     )
     q = F.percentile_approx("v", [0.25, 0.5, 0.75, 0.99], QUANTILE_ACCURACY)
@@ -88,15 +88,12 @@ def approx_top_senders(spark: SparkSession, base_dir: str, share: float = HEAVY_
     with their operation counts.
 
     The counts must be within half a percent of the day's total, which on a small day
-    leaves no room for a sketch's error, so they are exact distinct counts; each is one
-    aggregation with map-side partial aggregation, so a hot account is combined before
-    the shuffle. The threshold sits between the must-report (1%) and must-not-report
+    leaves no room for a sketch's error, so they are exact. The rows are reduced once to
+    distinct operations per account and day, and both counts are taken from that. The threshold sits between the must-report (1%) and must-not-report
     (0.5%) shares."""
     tx = read_table(spark, base_dir, "stg_transactions")
-    counted = mart.counted_rows(tx).select("business_day", "account_number_from", "operation_id")
-    per_acct = counted.groupBy("business_day", "account_number_from").agg(
-        F.count_distinct("operation_id").alias("est_operations")
-    )
+    counted = mart.counted_rows(tx).select("business_day", "account_number_from", "operation_id").distinct()
+    per_acct = counted.groupBy("business_day", "account_number_from").agg(F.count(F.lit(1)).alias("est_operations"))
     per_day = counted.groupBy("business_day").agg(F.count_distinct("operation_id").alias("day_ops"))
     return (
         per_acct.join(per_day, "business_day")

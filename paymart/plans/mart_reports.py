@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.money import convert_amount, default_rate, to_cents
 from paymart.operators import mart
+from paymart.operators.joins import join_spread
 from paymart.schemas import TX_COLUMNS
 from paymart.sources.tables import read_table
 
@@ -62,7 +63,7 @@ def join_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
         "business_day", "operation_id", "transaction_dt", "status", "account_number_from", "currency_code", "amount"
     )
     usd = mart.dollar_rates(rates).select("business_day", "currency_code", F.col("currency_with_div").alias("rate"), F.lit(True).alias("found"))
-    joined = counted.join(usd, ["business_day", "currency_code"], "left")
+    joined = join_spread(counted, usd, ["business_day", "currency_code"], ["operation_id"])
     usd_rate = default_rate("rate")
     return joined.select(
         "operation_id",

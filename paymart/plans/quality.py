@@ -6,12 +6,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.dates import round_to_second, within_days
 from paymart.operators import mart
-from paymart.operators.joins import broadcast_if_small
 from paymart.operators.merge import flag_rows, non_null_key
 from paymart.schemas import CHARGEBACK, STATUSES, TRANSACTION_TYPES, TRANSACTIONS, TX_COLUMNS
 from paymart.sources.tables import read_table
@@ -35,20 +34,14 @@ def missing_rate_days(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("counted_rows"), F.sum("amount").alias("raw_amount")
     )
     rate_days = mart.dollar_rates(rates).select("business_day", "currency_code").distinct()
-    missing = per_day.join(broadcast_if_small(rate_days), ["business_day", "currency_code"], "left_anti")
-    prior_days = broadcast_if_small(
-        rate_days.select(F.col("currency_code").alias("_c"), F.col("business_day").alias("prior_rate_day"))
-    )
-    prior = (
-        missing.join(
-            prior_days,
-            (F.col("_c") == F.col("currency_code")) & (F.col("prior_rate_day") < F.col("business_day")),
-            "left",
-        )
-        .groupBy("business_day", "currency_code", "counted_rows", "raw_amount")
-        .agg(F.max("prior_rate_day").alias("prior_rate_day"))
+    # One row per currency and day, so that the last rate day can be carried forward in order.
+    days = per_day.join(rate_days.withColumn("rate_day", F.col("business_day")), ["business_day", "currency_code"], "full")
+    earlier = Window.partitionBy("currency_code").orderBy("business_day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.withColumn("prior_rate_day", F.last("rate_day", ignorenulls=True).over(earlier))
+        .where(F.col("counted_rows").isNotNull() & F.col("rate_day").isNull())
+        .select("business_day", "currency_code", "counted_rows", "raw_amount", "prior_rate_day")
     )
-    return prior
 
 
 def multiple_rate_days(spark: SparkSession, base_dir: str) -> DataFrame:

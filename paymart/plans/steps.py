@@ -19,6 +19,7 @@ from paymart.functions.dates import (
 )
 from paymart.functions.money import default_rate, ratio_half_up, to_cents
 from paymart.operators import mart
+from paymart.operators.joins import join_spread
 from paymart.plans.warehouse import Warehouse
 from paymart.schemas import COUNTED_TYPES, DONE, TX_COLUMNS
 from paymart.session import new_work_dir
@@ -76,7 +77,7 @@ def project_rename(spark: SparkSession, base_dir: str) -> DataFrame:
     usd_currency_div (1 without a rate) and account_make_transaction."""
     tx, rates = _tx(spark, base_dir), read_table(spark, base_dir, "stg_currencies")
     usd = mart.dollar_rates(rates).select("business_day", "currency_code", F.col("currency_with_div").alias("rate"))
-    rows = mart.counted_rows(tx).join(usd, ["business_day", "currency_code"], "left")
+    rows = join_spread(mart.counted_rows(tx), usd, ["business_day", "currency_code"], ["operation_id"])
     return rows.select(
         F.col("business_day").alias("transaction_day"),
         "operation_id",

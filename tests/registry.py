@@ -2,7 +2,21 @@
 
 from __future__ import annotations
 
-from paymart.plans import analytics, file_jobs, jobs, load_reports, mart_reports, models, operations, quality, steps
+from paymart.plans import (
+    accounts,
+    analytics,
+    currency_checks,
+    file_jobs,
+    jobs,
+    landing_care,
+    load_reports,
+    mart_audit,
+    mart_reports,
+    models,
+    operations,
+    quality,
+    steps,
+)
 
 QUERIES = {
     "global_metrics": mart_reports.global_metrics,
@@ -92,4 +106,12 @@ QUERIES = {
     "load_report": file_jobs.load_report,
     "stage_transactions_from_files": file_jobs.stage_transactions_from_files,
     "stage_currencies_from_files": file_jobs.stage_currencies_from_files,
+    "quarantine_report": landing_care.quarantine_report,
+    "landing_cleanup": landing_care.landing_cleanup,
+    "mart_restatement_diff": mart_audit.mart_restatement_diff,
+    "mart_exclusions": mart_audit.mart_exclusions,
+    "account_ledger": accounts.account_ledger,
+    "sender_retention": accounts.sender_retention,
+    "implied_dollar_rates": currency_checks.implied_dollar_rates,
+    "country_currency_check": currency_checks.country_currency_check,
 }

@@ -105,10 +105,24 @@ def test_day_filter_keeps_chargebacks_from_all_days(spark):
 
 
 def test_plan_prunes_and_broadcasts(spark, sf_mid):
-    df = mart_reports.global_metrics(spark, sf_mid, "2025-09-10", "2025-09-12")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan or "DataFilters" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    try:
+        df = mart_reports.global_metrics(spark, sf_mid, "2025-09-10", "2025-09-12")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(transaction_dt,2025-09-10T00:00)" in plan
+    assert "LessThan(transaction_dt,2025-09-13T00:00)" in plan
+    # Rates are joined above the aggregation of the counted rows.
+    assert plan.index("LeftOuter") < plan.index("Expand") < plan.index("LeftAnti")
     assert "LeftAnti" in plan
     assert "BroadcastHashJoin" in plan or "broadcast" in plan.lower()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert df.where(F.col("date_update") < F.lit("2025-09-10").cast("timestamp_ntz")).count() == 0
+
+
+def test_rows_come_in_day_and_currency_order(spark):
+    tx = [(f"op{i}", 1, 5, 400 + i % 7, "x", "done", "sbp_incoming", 1, f"2022-10-0{1 + i % 5} 10:00:00") for i in range(35)]
+    t, c = _frames(spark, tx=tx, rates=[])
+    found = [(r.date_update, r.currency_from) for r in mart.sort_metrics(mart.global_metrics(t, c).repartition(7)).collect()]
+    assert len(found) == 35 and found == sorted(found)
