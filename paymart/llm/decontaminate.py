@@ -111,9 +111,16 @@ def _verified_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with a benchmark item."""
-    found = overlaps(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    """``docs`` without the documents that share a passage with a benchmark item.
+
+    Rows that repeat the id of such a document go with it. Rows without an id are judged by
+    their own text. Null texts share nothing, and all columns are kept."""
+    known, unknown = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    found = overlaps(known, benchmark).select("doc_id").distinct()
+    nameless = unknown.select("text").distinct().select(F.xxhash64("text", F.lit(1)).alias("doc_id"), "text")
+    leaked = nameless.join(overlaps(nameless, benchmark).select("doc_id").distinct(), "doc_id").select("text")
+    clean = known.join(found, "doc_id", "left_anti"), unknown.join(leaked, "text", "left_anti")
+    return clean[0].select(docs.columns).unionAll(clean[1].select(docs.columns))
 
 
 def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:

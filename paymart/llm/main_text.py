@@ -1,7 +1,7 @@
 """Main text of web pages, found by a vote of each host's pages.
 
 Pages of one host share a layout. Every page votes for the innermost container that still holds
-practically all of its plain text, named by its generalised path of tags and classes. The path
+all of its plain text, named by its generalised path of tags and classes. The path
 with the most votes on a host is then used for all of its pages, or the nearest container around
 it where a page has more text than that path holds.
 """
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.operators.joins import join_spread
 from paymart.sources.tables import table_path
 
 # Elements whose content is not text of the page.
@@ -44,8 +45,6 @@ NOT_ARTICLE = re.compile(rf"(?<!\S){_PART}{_MORE}")
 REPLIES = re.compile(rf"(?<!\S){_REPLIES}{_MORE}")
 DIGITS = re.compile(r"\d+")
 _LETTER = re.compile(r"\w")
-# Share of a container's text that an inner one must hold to be read in its place.
-PRACTICALLY_ALL = 0.98
 
 # A container's path, a text in it, whether that is link text, and whether it is a main heading.
 Part = tuple[str, str, bool, bool]
@@ -69,6 +68,7 @@ class _Container:
         self.path, self.above, self.other = path, above, other
         self.own_beside = beside
         self.beside = beside or bool(above and above.beside)
+        self.in_other = other or bool(above and above.in_other)
         self.length = 0
         self.hidden = False
 
@@ -77,8 +77,8 @@ def parts(html: str) -> list[Part]:
     """Pieces of text in page order, with their container's path.
 
     White space stands for the borders of blocks. Parts of the page that are not the article are
-    left out. One that holds most of the page's text is taken for a wrapper and stays, unless it is
-    of a kind that can outgrow an article, such as comments, and the article stands elsewhere."""
+    left out. One that holds most of the page's text is taken for a wrapper and stays. Parts that
+    can outgrow an article, such as comments, stay only if the page has no other text."""
     page = _Container("", None)
     containers = [page]
     stack = [("", page)]
@@ -118,6 +118,7 @@ def parts(html: str) -> list[Part]:
         inner.length += 0 if linked else len(text.strip())
     for inner in reversed(containers[1:]):
         inner.above.length += inner.length
+    article |= any(not linked and not inner.in_other and _LETTER.search(text) for inner, text, linked, _ in found)
     for inner in containers[1:]:
         wrapper = 2 * inner.length > page.length and not (inner.own_beside and article)
         inner.hidden = inner.above.hidden or (inner.other and not wrapper)
@@ -125,10 +126,10 @@ def parts(html: str) -> list[Part]:
 
 
 def best_container(found: list[Part], within: str | None = None) -> str:
-    """The deepest container that holds practically all of the page's text outside links.
+    """The deepest container that holds all of the page's text outside links.
 
-    No step down leaves out a main heading, text that stands directly in the outer container, or
-    more than a small share of the rest. ``within`` allows only steps towards that container."""
+    No step down leaves out a main heading or any other text than links. ``within`` allows only
+    steps towards that container."""
     own: dict[str, int] = defaultdict(int)
     titles: dict[str, int] = defaultdict(int)
     for path, text, link, title in found:
@@ -153,7 +154,7 @@ def best_container(found: list[Part], within: str | None = None) -> str:
         below = max(inner[at], key=lambda p: (whole[p], p))
         if within is not None and not f"{within}/".startswith(f"{below}/"):
             break
-        if headings[below] < headings[at] or whole[below] < PRACTICALLY_ALL * whole[at]:
+        if headings[below] < headings[at] or whole[below] < whole[at]:
             break
         at = below
     return at
@@ -208,7 +209,8 @@ def extract(pages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("votes", "path")).alias("best"))
         .select("host", "best.path")
     )
-    read = rows.join(winners, "host", "left").select("page_id", "url", "html", "path")
+    # A host can hold most of the pages, which are then read by many tasks.
+    read = join_spread(rows, winners, ["host"], ["page_id"]).select("page_id", "url", "html", "path")
     texts = read.mapInArrow(_text_batches(["page_id", "url"]), "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text"))
 

@@ -276,9 +276,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, that of the least doc_id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near-duplicates, that of the least doc_id.
+
+    Of rows that repeat a doc_id one stays. Rows without doc_id all stay."""
+    rows = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    odd = rows.agg(F.count("*").alias("n"), F.min("kept").alias("kept")).where("n > 1 or not kept").checkpoint()
+    single = docs.join(odd, "doc_id", "left_anti")
+    repeated = docs.join(odd.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.select(docs.columns).unionAll(repeated.select(docs.columns))
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

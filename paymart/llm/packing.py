@@ -5,6 +5,9 @@ of bounded size. In each shard a few islands evolve solutions: a crossover takes
 well-filled sequences of one parent over into the other, drops the sequences that now hold
 pieces twice, and puts the displaced pieces where they fit best. Between epochs each island's
 best solution moves on to the next island. An island stops early once no sequence can be saved.
+
+What is left over in the emptiest sequence of every shard is packed again together, until one
+shard holds it all, so the number of part-filled sequences does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import random
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -130,15 +134,13 @@ def evolve(lengths: list[int], elites: list[Bins], seed: int) -> Bins:
         chosen = set(first)
         _best_fit(bins, _room(bins, lengths), [i for i in range(len(lengths)) if i not in chosen], lengths)
         population.append(bins)
-        if len(bins) <= least:
-            return bins
     for _ in range(GENERATIONS):
         population.sort(key=lambda bins: -_fitness(bins, lengths))
-        if len(population[0]) <= least:
-            break
         best = population[: max(2, POPULATION // 2)]
         children = [_crossed(*chance.sample(best, 2), lengths, chance) for _ in range(POPULATION - len(best))]
         population = best + children
+        if min(map(len, population)) <= least:
+            break
     return max(population, key=lambda bins: _fitness(bins, lengths))
 
 
@@ -164,27 +166,9 @@ def _evolve_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["shard", "island", "lengths", "solution", "fitness"])
 
 
-def pack(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of every row of ``docs`` (``doc_id``, ``text``) with its place in a sequence.
-
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (the piece's token ids, four
-    bytes each, little-endian), ``sequence_id`` and ``offset``. A document's ids are those of its
-    text and a closing 0, so null and empty texts are one id long. Repeated rows are packed each
-    for itself, null ids are carried along, other columns are ignored, and an empty table gives an
-    empty result. The pieces are written below ``spark.checkpoint.dir``; the search for a good
-    packing reads only their lengths."""
-    spark = docs.sparkSession
-    folder = f"{new_work_dir(spark, 'packing')}/pieces"
-    (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(_piece_batches(vocabulary, most), "doc_id long, piece int, start long, length long, ids binary")
-        .withColumn("key", F.monotonically_increasing_id())
-        .write.option("compression", "zstd")
-        .parquet(folder)
-    )
-    pieces = spark.read.parquet(folder)
-    shards = pieces.count() // SHARD_PIECES + 1
-    dealt = pieces.select("key", "length", F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
+def _sequences(lengths: DataFrame, shards: int, first_id: int) -> DataFrame:
+    """``key``, ``length``, ``shard`` and ``sequence_id`` of every piece, packed shard by shard."""
+    dealt = lengths.select("key", "length", F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
     schema = "shard long, island int, lengths array<int>, solution array<int>, fitness double"
     islands = (
         dealt.groupBy("shard")
@@ -203,16 +187,47 @@ def pack(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataF
         solved = islands.repartition("shard", "island").mapInPandas(_evolve_frames, schema).checkpoint()
     best = solved.groupBy("shard").agg(F.max(F.struct("fitness", "island", "solution")).alias("best"))
     place = Window.partitionBy("shard").orderBy("length", "key")
-    before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        dealt.withColumn("place", F.row_number().over(place))
-        .join(best, "shard")
-        .withColumn("sequence_id", F.col("shard") * SHARD_STRIDE + F.get("best.solution", F.col("place") - 1))
-        .select("key", "length", "sequence_id", "place")
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-        .select("key", "sequence_id", "offset")
+    numbered = dealt.withColumn("place", F.row_number().over(place)).join(best, "shard")
+    sequence = F.lit(first_id) + F.col("shard") * SHARD_STRIDE + F.get("best.solution", F.col("place") - 1)
+    return numbered.select("key", "length", "shard", sequence.alias("sequence_id"))
+
+
+def _placed(lengths: DataFrame) -> DataFrame:
+    """``key``, ``sequence_id`` and ``offset`` of every piece (``key``, ``length``)."""
+    done, first_id = [], 0
+    while (shards := lengths.count() // SHARD_PIECES + 1) > 1:
+        packed = _sequences(lengths, shards, first_id).checkpoint()
+        fill = packed.groupBy("shard", "sequence_id").agg(F.sum("length").alias("fill"))
+        emptiest = fill.groupBy("shard").agg(F.min(F.struct("fill", "sequence_id")).alias("least")).select("least.sequence_id")
+        done.append(packed.join(emptiest, "sequence_id", "left_anti").select(packed.columns))
+        lengths = packed.join(emptiest, "sequence_id", "left_semi").select("key", "length")
+        first_id += shards * SHARD_STRIDE
+    done.append(_sequences(lengths, 1, first_id))
+    before = Window.partitionBy("sequence_id").orderBy("length", "key").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("length").over(before), F.lit(0))
+    return reduce(DataFrame.unionByName, done).select("key", "sequence_id", offset.alias("offset"))
+
+
+def pack(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Every piece of every row of ``docs`` (``doc_id``, ``text``) with its place in a sequence.
+
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (the piece's token ids, four
+    bytes each, little-endian), ``sequence_id`` and ``offset``. A document's ids are those of its
+    text and a closing 0, so null and empty texts are one id long. Repeated rows are packed each
+    for itself, null ids are carried along, other columns are ignored, and an empty table gives an
+    empty result. The pieces are written below ``spark.checkpoint.dir``; the search for a good
+    packing reads only their lengths."""
+    spark = docs.sparkSession
+    folder = f"{new_work_dir(spark, 'packing')}/pieces"
+    (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        .mapInArrow(_piece_batches(vocabulary, most), "doc_id long, piece int, start long, length long, ids binary")
+        .withColumn("key", F.monotonically_increasing_id())
+        .write.option("compression", "zstd")
+        .parquet(folder)
     )
-    return pieces.join(placed, "key").drop("key")
+    pieces = spark.read.parquet(folder)
+    return pieces.join(_placed(pieces.select("key", "length")), "key").drop("key")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

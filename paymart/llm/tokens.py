@@ -2,38 +2,38 @@
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
-import tiktoken
+from tokenizers import Tokenizer
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-END_OF_DOCUMENT = 50256
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# Ends each document in a token file. The id is beyond the vocabulary, so no text contains it.
+END_OF_DOCUMENT = 65535
 _KEPT_WORDS = 400_000
+# White space around a single space, or before one that ends the text, belongs together.
+_SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 
 
 def default_vocabulary() -> str:
-    """The rank file in the folder named by the environment variable TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    """The tokenizer file in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 class Encoder(dict):
     """Little-endian 32-bit token ids of texts; itself the store of words met before.
 
-    No token spans a single space after another character, so texts are cut there and each
-    part is encoded once. Texts with two spaces in a row are encoded whole."""
+    Outside longer runs of white space no token spans a space after another character, so
+    texts are cut there and each part is encoded once. Other texts are encoded whole."""
 
     def __init__(self, vocabulary: str) -> None:
         super().__init__()
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._tokenizer = Tokenizer.from_file(vocabulary)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
         ids = self[part] = self._encode(" " + part)
@@ -41,7 +41,7 @@ class Encoder(dict):
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each."""
-        if "  " in text:
+        if _SPACE_RUN.search(text):
             return self._encode(text)
         if len(self) > _KEPT_WORDS:
             self.clear()

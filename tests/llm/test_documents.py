@@ -205,9 +205,8 @@ def test_log_probabilities_follow_the_definition(spark, monkeypatch, shard_rows)
 
 
 def test_pieces_and_counts_have_the_tokenizers_ids(spark):
-    docs = [*ODD, (7, "two  spaces\n\n \nand <|endoftext|> 12,5 l'été"), (8, prose(4000))]
+    docs = [*ODD, (7, "two  spaces\n\n \nand <|endoftext|> 12,5 l'été \u00a0 \u00a0x \u00a0"), (8, prose(4000))]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = sorted(
         (str(i), start, min(length, size - start), np.array(ids[start : start + length], "<u4").tobytes())
         for i, text in docs
@@ -268,3 +267,42 @@ def test_every_notice_of_a_file_with_many_is_found(spark):
         assert {label for label, *_ in group} <= found[i]
     for i, (label, *_) in enumerate(licenses.NOTICES):
         assert label in found[100 + i]
+
+
+def test_packing_searches_and_merges_what_shards_leave_over(spark, monkeypatch):
+    """Crossovers run on every shard, and shards don't each leave a part-filled sequence."""
+    lengths, mother, father = [1500, 1400, 600, 500, 48], [[0, 4], [1], [2, 3]], [[0, 3, 4], [1, 2]]
+    child = packing._crossed(mother, father, lengths, random.Random(1))
+    assert sorted(i for items in child for i in items) == list(range(5))
+    crossed = []
+    monkeypatch.setattr(packing, "_crossed", lambda *a, f=packing._crossed: crossed.append(1) or f(*a))
+    packing.evolve([100] * 50, [], 1)
+    assert crossed
+    monkeypatch.setattr(packing, "SHARD_PIECES", 40)
+    docs = [(i, prose(CHANCE.randint(1, 300))) for i in range(200)]
+    packed = packing.pack(table(spark, docs), default_vocabulary()).collect()
+    fill, ends = Counter(), Counter()
+    for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += r["length"]
+        fill[r["doc_id"]] += 1
+    assert len(fill) == 200 and max(ends.values()) <= 2048
+    assert len(ends) <= -(-sum(ends.values()) // 2048) + 1
+
+
+def test_documents_without_id_are_cleaned_by_their_own_text(spark):
+    item = prose(40)
+    docs = [(1, prose(50)), (2, f"{prose(20)} {item} {prose(20)}"), (None, prose(50)), (None, f"{prose(9)} {item}"), (None, None)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clash = table(spark, docs).withColumnRenamed("score", "leaked_id").withColumnRenamed("words", "_text")
+    kept = decontaminate.clean_documents(clash, benchmark)
+    assert kept.columns == clash.columns
+    assert sorted((r["doc_id"], r["text"]) == docs[0] or r["doc_id"] is None for r in kept.collect()) == [True] * 3
+    assert item not in " ".join(r["text"] or "" for r in kept.collect())
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    text = prose(200)
+    docs = [(3, text), (3, text), (5, f"{text} end"), (7, prose(99)), (7, prose(99)), (9, ""), (None, text), (None, text)]
+    kept = near_duplicates.drop_near_duplicates(table(spark, docs)).collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["3", "7", "9", "None", "None"]

@@ -84,3 +84,13 @@ def test_a_page_with_more_around_its_hosts_container_is_read_whole(spark):
     rows = [(i, "http://host.example/", html, "p", 1) for i, html in enumerate(pages)]
     found = main_text.extract(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r["page_id"]: r["text"] for r in found} == dict.fromkeys(range(3), text.strip()) | {3: f"Title {text.strip()}"}
+
+
+def test_short_parts_around_a_long_article_stay(spark):
+    body = "Long text of the article. " * 400
+    pages = [
+        f"<article><div class='lead'>Lead.</div><div class='body'><p>{body}</p></div><div class='note'>Note.</div></article>",
+        f"<div class='post'><p>A short post.</p></div><div class='comments'><p>{'I agree. ' * 99}</p></div>",
+        f"<div class='menu'>Menu</div><aside><p>{body}</p></aside>",
+    ]
+    assert texts_of(spark, pages) == [f"Lead. {body.strip()} Note.", "A short post.", body.strip()]
