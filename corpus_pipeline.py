@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.llm import decontaminate, near_duplicates, ngram_quality, packing, toxicity
 from paymart.llm.tokens import default_vocabulary
-from paymart.session import new_work_dir
+from paymart.session import apply_recommended_conf, new_work_dir
 from paymart.sources.tables import table_path
 
 
@@ -21,6 +21,7 @@ def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
+    apply_recommended_conf(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return _without(docs, toxicity.judge(docs, labels).where("predicted = 1"))
 

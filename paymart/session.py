@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Rows handed to Python at once. Texts and what is computed from them are held there for
+    # every task of an executor, on top of its own memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
