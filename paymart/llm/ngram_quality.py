@@ -32,7 +32,7 @@ BITS = 12
 CHARACTERS = (1 << BITS) - 1
 # Most n-grams that are sent to all tasks at a time; each further shard is another pass over the texts.
 SHARD_ROWS = 1 << 22
-COUNT_BYTES = 1 << 23
+COUNT_BYTES = 1 << 21
 # Characters at the average perplexity that are added to each text, so that the perplexity of
 # a few words is no extreme.
 PRIOR_CHARACTERS = 200
@@ -252,7 +252,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
     trusted = _trusted_ids(labels)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    model, average = train(texts.join(trusted.where(~held_out), "doc_id", "left_semi"))
+    # The same kind of join at every size: the ids grow with the corpus, so they are not broadcast.
+    model, average = train(texts.join(trusted.where(~held_out).hint("shuffle_hash"), "doc_id", "left_semi"))
     prior = F.lit(PRIOR_CHARACTERS * average)
     loss = -(F.col("total") + prior) / (F.col("characters") + PRIOR_CHARACTERS)
     scores = log_probabilities(texts, model).select("doc_id", "lang", loss.alias("loss"))
