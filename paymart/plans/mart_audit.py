@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.dates import day_of, midnight
-from paymart.functions.money import to_cents
+from paymart.functions.money import ONE_RATE, RATE_TYPE, to_cents
 from paymart.operators import cleaning, mart, merge
 from paymart.operators.joins import join_spread
-from paymart.schemas import CHARGEBACK, COUNTED_TYPES, DONE, TX_COLUMNS
+from paymart.schemas import CHARGEBACK, COUNTED_TYPES, DOLLAR_CODE, DONE, TX_COLUMNS
 from paymart.sources.tables import read_table
 
 GROUP = ["business_day", "currency_code"]
@@ -114,3 +114,97 @@ def mart_restatement_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     used = ["operation_id", "account_number_from", "account_number_to", "currency_code", "status", "transaction_type", "amount"]
     merged = merged.select(*used, "transaction_dt").checkpoint()
     return explain_restatement(staged, merged, read_table(spark, base_dir, "stg_currencies"))
+
+
+def mart_day_settling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a day's number of counted operations grows with late rows and shrinks with
+    chargebacks, by days after the business day; tells how many days a nightly run must restate.
+
+    Each operation is first reduced to the dates on which it starts and stops counting, then to
+    one row per day and date, and only those few rows are ordered."""
+    source = read_table(spark, base_dir, "src_transactions").where("operation_id is not null and replicated_at is not null")
+    arrived = day_of(F.min("replicated_at"))
+    starts = (
+        source.where(mart.is_counted() & F.col("transaction_dt").isNotNull())
+        .groupBy("operation_id", day_of("transaction_dt").alias("business_day"))
+        .agg(arrived.alias("started"))
+    )
+    stops = source.where(F.col("status") == CHARGEBACK).groupBy("operation_id").agg(arrived.alias("stopped"))
+    counting = starts.join(stops, "operation_id", "left").where("stopped is null or stopped > started")
+    changes = F.array(
+        F.struct(F.col("started").alias("at"), F.lit(1).alias("added"), F.lit(0).alias("removed")),
+        F.struct(F.col("stopped").alias("at"), F.lit(0).alias("added"), F.lit(1).alias("removed")),
+    )
+    per_date = (
+        counting.select("business_day", F.inline(changes))
+        .where("at is not null")
+        .groupBy("business_day", "at")
+        .agg(F.sum("added").alias("added"), F.sum("removed").alias("removed"))
+    )
+    day = Window.partitionBy("business_day")
+    net = F.sum(F.col("added") - F.col("removed"))
+    settled = per_date.select(
+        "*",
+        net.over(day.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)).alias("operations"),
+        net.over(day).alias("final"),
+    )
+    return settled.select(
+        "business_day",
+        F.datediff("at", "business_day").alias("days_later"),
+        "added",
+        "removed",
+        "operations",
+        F.when(F.col("final") > 0, F.col("operations") / F.col("final")).alias("share"),
+    )
+
+
+def conversion_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart's dollar totals beside totals at the rate in force when each payment was made,
+    which differ where a day's rate is missing, doubled or newer than the payment.
+
+    A payment only needs the rates of its own day. Payments before the first of these are summed
+    up apart, and the rate carried over from earlier days is applied to that sum."""
+    tx, rates = read_table(spark, base_dir, "stg_transactions"), read_table(spark, base_dir, "stg_currencies")
+    updates = (
+        mart.dollar_rates(rates)
+        .where("currency_with_div is not null")
+        .groupBy(*GROUP, "date_update")
+        .agg(F.max("currency_with_div").alias("rate"))
+        .groupBy(*GROUP)
+        .agg(F.sort_array(F.collect_list(F.struct("date_update", "rate")), asc=False).alias("updates"))
+    )
+    known = F.filter("updates", lambda u: u["date_update"] <= F.col("transaction_dt"))
+    own_rate = F.when(F.col("currency_code") == DOLLAR_CODE, F.lit(ONE_RATE).cast(RATE_TYPE)).otherwise(F.get(known, F.lit(0))["rate"])
+    sums = (
+        join_spread(mart.counted_rows(tx), updates, GROUP, ["operation_id"])
+        .groupBy(*GROUP, own_rate.alias("own_rate"))
+        .agg(mart.amount_sum(), F.count(F.lit(1)).alias("rows"))
+    )
+    # The last rate of each earlier day with updates, carried on to the days with payments.
+    closing = updates.select(*GROUP, F.get("updates", F.lit(0))["rate"].alias("closing_rate"))
+    earlier = Window.partitionBy("currency_code").orderBy(F.unix_date("business_day")).rangeBetween(Window.unboundedPreceding, -1)
+    carried = F.last("closing_rate", ignorenulls=True).over(earlier)
+    days = sums.withColumn("closing_rate", F.lit(None).cast(RATE_TYPE)).unionByName(closing, allowMissingColumns=True)
+    rate = F.coalesce("own_rate", "carried_rate")
+    totals = (
+        days.withColumn("carried_rate", carried)
+        .where("rows is not null")
+        .groupBy(*GROUP)
+        .agg(
+            F.sum("amount_sum").cast("decimal(30,0)").alias("amount_sum"),
+            F.coalesce(F.sum(F.col("amount_sum") * rate), F.lit(0)).alias("in_force"),
+            F.sum(F.when(rate.isNull(), F.col("rows")).otherwise(0)).alias("unpriced_rows"),
+        )
+    )
+    money = "decimal(38,2)"
+    priced = mart.usd_totals(totals, rates).select(
+        "*", to_cents("amount_exact").cast(money).alias("mart_total"), F.round("in_force", 2).cast(money).alias("in_force_total")
+    )
+    return priced.select(
+        *GROUP,
+        "mart_total",
+        "in_force_total",
+        (F.coalesce("mart_total", F.lit(0)) - F.col("in_force_total")).cast(money).alias("difference"),
+        F.coalesce("rates", F.lit(0)).alias("day_rates"),
+        "unpriced_rows",
+    )

@@ -15,7 +15,9 @@ from paymart.plans import (
     models,
     operations,
     quality,
+    repair,
     steps,
+    transfers,
 )
 
 QUERIES = {
@@ -114,4 +116,9 @@ QUERIES = {
     "sender_retention": accounts.sender_retention,
     "implied_dollar_rates": currency_checks.implied_dollar_rates,
     "country_currency_check": currency_checks.country_currency_check,
+    "conversion_errors": mart_audit.conversion_errors,
+    "mart_day_settling": mart_audit.mart_day_settling,
+    "two_sided_transfers": transfers.two_sided_transfers,
+    "trace_charged_back_money": transfers.trace_charged_back_money,
+    "repair_staged_transactions": repair.repair_staged_transactions,
 }
