@@ -6,8 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paymart.functions.dates import round_to_second
+from paymart.functions.dates import as_date, round_to_second, within_days
 from paymart.operators import cleaning, constraints, merge
 from paymart.operators import mart as mart_ops
 from paymart.operators.mart import restrict_days
@@ -74,10 +75,18 @@ def upsert_transactions(
     spark: SparkSession, base_dir: str, first: DayArg = UPSERT_FIRST, last: DayArg = UPSERT_LAST
 ) -> DataFrame:
     """The staged table after merging the de-duplicated batch of ``[first, last]`` (by rounded
-    time) on the merge key: matched rows replaced, others inserted, nothing deleted."""
-    batch = restrict_days(dedup_transactions(spark, base_dir), "transaction_dt", first, last)
+    time) on the merge key: matched rows replaced, others inserted, nothing deleted.
+
+    Rounding moves an event by half a second at most, so the source is read from the day before
+    on. Equal keys have equal times, so staged rows of other days aren't joined at all."""
+    day_before = as_date(first) - dt.timedelta(days=1)
+    source = restrict_days(read_table(spark, base_dir, "src_transactions"), "transaction_dt", day_before, last)
+    kept, _ = cleaning.split_rejects(cleaning.conform_transactions(source))
+    batch = restrict_days(cleaning.dedup_transactions(kept.select(*TX_COLUMNS)), "transaction_dt", first, last)
     target = read_table(spark, base_dir, "stg_transactions")
-    return merge.upsert_transactions(target, batch)
+    touched = within_days("transaction_dt", first, last)
+    other_days = target.where(~F.coalesce(touched, F.lit(False)))
+    return other_days.unionByName(merge.upsert_transactions(target.where(touched), batch))
 
 
 def upsert_currencies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,23 +33,20 @@ def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
 def operation_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per operation: its latest event (latest time; in one second the furthest status, then
     the smallest status text), with that event's currency and amount, and the operation's
-    number of events. Two aggregations (combined map-side) and a join, so an operation with
-    very many events is never sorted in one task."""
-    tx = _staged(spark, base_dir).withColumn("_rank", _status_rank())
-    best = tx.groupBy("operation_id").agg(
-        F.max(F.struct(F.col("transaction_dt"), F.col("_rank"))).alias("_best"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    top = tx.join(best, "operation_id").where(
-        F.col("transaction_dt").eqNullSafe(F.col("_best.transaction_dt")) & (F.col("_rank") == F.col("_best._rank"))
-    )
-    latest = top.groupBy("operation_id", "events").agg(
-        F.min(F.struct("status", "transaction_dt", "currency_code", "amount")).alias("r")
-    )
-    return latest.select(
-        "operation_id", F.col("r.status").alias("status"), F.col("r.transaction_dt").alias("transaction_dt"),
-        F.col("r.currency_code").alias("currency_code"), F.col("r.amount").alias("amount"), "events",
-    )
+    number of events. One aggregation, combined map-side: the latest event comes first when
+    events are compared by the time left until a fixed moment."""
+    time_left = F.expr("timestampdiff(MICROSECOND, transaction_dt, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    without_time = F.lit(2**63 - 1)
+    event = F.struct(
+        F.coalesce(time_left, without_time).alias("time_left"),
+        (-_status_rank()).alias("rank"),
+        "status",
+        "currency_code",
+        "amount",
+        "transaction_dt",
+    )
+    latest = _staged(spark, base_dir).groupBy("operation_id").agg(F.min(event).alias("r"), F.count(F.lit(1)).alias("events"))
+    return latest.select("operation_id", "r.status", "r.transaction_dt", "r.currency_code", "r.amount", "events")
 
 
 def operation_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from paymart.operators import mart
+from paymart.plans import load_reports
 from paymart.plans.warehouse import seeded_warehouse
 from paymart.sources.extract import slice_predicates, time_slices
 
@@ -42,3 +43,15 @@ def test_reading_days_lists_only_their_folders(spark, sf_mid):
     assert files and all("day=2025-09-20/" in f or "day=2025-09-22/" in f for f in files)
     assert {r.day for r in df.select("day").distinct().collect()} == set(days)
     assert wh.transactions.read_days([dt.date(1999, 1, 1)]).count() == 0
+
+
+def test_upserting_reads_and_joins_only_the_batchs_days(spark, sf_mid):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    try:
+        plan = _plan(load_reports.upsert_transactions(spark, sf_mid, "2025-10-01", "2025-10-03"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    bounds = ["GreaterThanOrEqual(transaction_dt,{}T00:00), LessThan(transaction_dt,2025-10-04T00:00)".format(day)
+              for day in ("2025-10-01", "2025-09-30")]
+    joined = plan[plan.index("LeftAnti"):]
+    assert joined.count(bounds[0]) == 1 and joined.count(bounds[1]) >= 1
