@@ -7,6 +7,7 @@ yet small pages compress as if they were stored together.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -31,6 +32,9 @@ SAMPLED_BYTES = 16 << 10
 MIN_SHARED_BYTES = 1000
 
 WARC_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+WARC_COLUMNS = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
+# Records handed to Spark together when archives are read.
+RECORDS_AT_ONCE = 256
 
 
 def plan_records(pages: DataFrame) -> DataFrame:
@@ -142,37 +146,52 @@ def _page(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
-def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch["file"].to_pylist():
-            store, path = FileSystem.from_uri(file)
-            rows = []
-            with store.open_input_stream(path) as data:
-                _, size = struct.unpack("<II", data.read(8))
-                shared = zstandard.ZstdCompressionDict(data.read(size))
-                stream = zstandard.ZstdDecompressor(dict_data=shared).stream_reader(data, read_across_frames=True)
-                for headers, block in _records(stream):
-                    http = dict(line.split(": ", 1) for line in block.split(b"\r\n\r\n", 1)[0].decode().split("\r\n")[1:])
-                    rows.append(
-                        (
-                            _page(headers["WARC-Record-ID"]),
-                            int(http["Content-Length"]),
-                            headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-                            headers["WARC-Type"],
-                            _page(headers.get("WARC-Refers-To")),
-                        )
-                    )
-            types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-            names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(column), kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names
-            )
-
-
-def read_archives(files: DataFrame) -> DataFrame:
+def _row(headers: dict[str, str], block: bytes) -> tuple:
+    """A record as listed: size and digest of a stored payload are those of the bytes read back,
+    those of a revisit are in its headers."""
+    head, payload = block.split(b"\r\n\r\n", 1)
+    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+    stored = headers["WARC-Type"] == "response"
+    if stored:
+        size = len(payload)
+        if hashlib.sha1(payload).hexdigest() != digest:
+            raise ValueError(f"the payload of {headers['WARC-Record-ID']} is damaged")
+    else:
+        size = int(dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])["Content-Length"])
+    refers_to = _page(headers.get("WARC-Refers-To"))
+    return _page(headers["WARC-Record-ID"]), size, digest, headers["WARC-Type"], refers_to, payload if stored else None
+
+
+def _reader(columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    types = dict(zip(WARC_COLUMNS, [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()], strict=True))
+
+    def rows_of(file: str) -> Iterator[tuple]:
+        store, path = FileSystem.from_uri(file)
+        with store.open_input_stream(path) as data:
+            _, size = struct.unpack("<II", data.read(8))
+            shared = zstandard.ZstdCompressionDict(data.read(size))
+            stream = zstandard.ZstdDecompressor(dict_data=shared).stream_reader(data, read_across_frames=True)
+            for headers, block in _records(stream):
+                yield _row(headers, block)[: len(columns)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch["file"].to_pylist():
+                rows = rows_of(file)
+                while some := list(islice(rows, RECORDS_AT_ONCE)):
+                    values = zip(columns, zip(*some, strict=True), strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(list(v), types[name]) for name, v in values], columns)
+
+    return read
+
+
+def read_archives(files: DataFrame, payloads: bool = False) -> DataFrame:
     """One row per record of the archives in column ``file``: ``page_id``, ``payload_bytes`` and
-    ``payload_digest`` (of the full payload), ``record_type`` and ``refers_to``."""
-    return files.select("file").repartition("file").mapInArrow(_read_batches, WARC_SCHEMA)
+    ``payload_digest`` (of the full payload), ``record_type`` and ``refers_to``; with ``payloads``
+    also the ``payload``, null for revisits. A stored payload that doesn't match its digest stops
+    the read."""
+    schema = f"{WARC_SCHEMA}, payload binary" if payloads else WARC_SCHEMA
+    return files.select("file").repartition("file").mapInArrow(_reader(WARC_COLUMNS if payloads else WARC_COLUMNS[:-1]), schema)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 3
+# How often a rule is timed on the sample, and the least cost in seconds told from none.
+TIMINGS = 4
+LEAST_COST = 0.001
 
 
 @dataclass(frozen=True)
@@ -106,16 +109,29 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def _seconds(sample: DataFrame, condition: Column) -> tuple[float, int]:
+    """Shortest of a few times that filtering the sample took, and how many rows passed."""
+    times = []
+    for _ in range(TIMINGS):
+        began = time.perf_counter()
+        passed = sample.where(condition).count()
+        times.append(time.perf_counter() - began)
+    return min(times), passed
+
+
 def order_rules(measured: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list[Rule]:
-    """``rules`` by rejections per second over the first ``sample_rows`` rows, best first."""
+    """``rules`` by rejections per cost over the first ``sample_rows`` rows, best first.
+
+    A rule costs the time its filter takes beyond a filter on a column that is there anyway, so
+    that starting a job isn't counted."""
     sample = measured.limit(sample_rows).persist()
     sample.count()
     try:
+        start, _ = _seconds(sample, F.col("n_words") >= 0)
         worth = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.where(rule.fails).count()
-            worth[rule.name] = rejected / (time.perf_counter() - began)
+            took, rejected = _seconds(sample, rule.fails)
+            worth[rule.name] = rejected / max(took - start, LEAST_COST)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda rule: -worth[rule.name])

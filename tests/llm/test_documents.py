@@ -306,3 +306,11 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     docs = [(3, text), (3, text), (5, f"{text} end"), (7, prose(99)), (7, prose(99)), (9, ""), (None, text), (None, text)]
     kept = near_duplicates.drop_near_duplicates(table(spark, docs)).collect()
     assert sorted(str(r["doc_id"]) for r in kept) == ["3", "7", "9", "None", "None"]
+
+
+def test_rules_that_reject_much_for_little_come_first(spark):
+    docs = spark.createDataFrame([(i, "Some plain words in a row. " * 20) for i in range(200)], "doc_id long, text string")
+    slow = quality_rules.Rule("slow", F.regexp_count("text", F.lit("(a|b|c|d|e)+x")) > 0)
+    quick = quality_rules.Rule("quick", F.col("n_words") > 5)
+    ordered = quality_rules.order_rules(quality_rules.with_text_measures(docs), [slow, quick])
+    assert [rule.name for rule in ordered] == ["quick", "slow"]

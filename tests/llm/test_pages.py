@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import io
+
+import pytest
 
 from paymart.llm import archive, main_text
 from paymart.session import new_work_dir
@@ -14,16 +17,27 @@ def test_archives_read_back_what_was_written(spark):
     large = "<p>é" * 400
     pages = [(1, "http://a.example/", large), (7, None, large), (3, "x\r\ny", large), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (None, "u", "")]
     table = spark.createDataFrame([(*p, "p", 1) for p in pages], SCHEMA)
-    found = archive.read_archives(archive.write_archives(table, new_work_dir(spark, "archives"))).collect()
+    files = archive.write_archives(table, new_work_dir(spark, "archives"))
+    found = archive.read_archives(files).collect()
     expected = {
         (i, len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(), *(("revisit", 7) if i in (1, 3) else ("response", None)))
         for i, _, h in pages
     }
     assert len(found) == len(pages) and {tuple(r) for r in found} == expected
+    payloads = {r["page_id"]: r["payload"] for r in archive.read_archives(files, payloads=True).collect()}
+    assert payloads == {i: None if i in (1, 3) else (h or "").encode() for i, _, h in pages}
     empty = archive.write_archives(table.limit(0), new_work_dir(spark, "archives"))
     assert archive.read_archives(empty).count() == 0
 
 
+def test_a_damaged_payload_is_noticed():
+    record = archive._record(1, "http://a.example/", b"<p>text", hashlib.sha1(b"<p>text").hexdigest(), None)
+    (headers, block), = archive._records(io.BytesIO(record))
+    assert archive._row(headers, block)[1:] == (7, hashlib.sha1(b"<p>text").hexdigest(), "response", None, b"<p>text")
+    with pytest.raises(ValueError, match="damaged"):
+        archive._row(headers, block.replace(b"text", b"next"))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Title</title><script>var a = "</p>";</script></head><body>
 <header>Site name</header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
 <div class="post-12"><h1>A &amp; B</h1><p>First <b>pa</b>ra&shy;graph<br>goes   on.<p>{text}<form><input>Sign up</form>
