@@ -191,7 +191,9 @@ def read_archives(files: DataFrame, payloads: bool = False) -> DataFrame:
     also the ``payload``, null for revisits. A stored payload that doesn't match its digest stops
     the read."""
     schema = f"{WARC_SCHEMA}, payload binary" if payloads else WARC_SCHEMA
-    return files.select("file").repartition("file").mapInArrow(_reader(WARC_COLUMNS if payloads else WARC_COLUMNS[:-1]), schema)
+    # A given number of tasks, since Spark would join tasks that only seem small by their file names.
+    spread = files.select("file").repartition(max(1, files.count()), "file")
+    return spread.mapInArrow(_reader(WARC_COLUMNS if payloads else WARC_COLUMNS[:-1]), schema)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
