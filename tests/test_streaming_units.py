@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paymart.plans.warehouse import Warehouse
 from paymart.schemas import SRC_TRANSACTIONS, STG_TRANSACTIONS
 from paymart.session import new_work_dir
-from paymart.streaming.alerts import ALERT_SCHEMA, start_alerts
+from paymart.streaming.alerts import ALERT_SCHEMA, chargeback_alerts, start_alerts
 from paymart.streaming.sources import arrival_stream
 from paymart.streaming.staging import apply_arrivals
 
@@ -65,3 +65,17 @@ def test_events_without_a_time_raise_one_alert(spark):
         start_alerts(arrival_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     found = spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/out").collect()
     assert [tuple(r) for r in found] == [("a", None, None, dt.datetime(2022, 10, 2, 10), 430, 5)]
+
+
+def test_alerts_tell_what_was_known_and_need_no_python_tasks(spark):
+    early, late = "2022-10-01 09:00:00", "2022-10-01 10:00:00"
+    # The last done event of "a" arrives after the alert; "b" has been alerted; "c" has no chargeback.
+    events = _arr(spark, [("a", "done", 5, late, "2022-10-01 10:00:01"), ("a", "done", 5, late, "2022-10-01 10:00:02"),
+                          ("a", "chargeback", 5, late, "2022-10-02 10:00:00"), ("a", "done", 7, early, "2022-10-03 10:00:00"),
+                          ("b", "done", 5, late, "2022-10-01 10:00:01"), ("b", "chargeback", 5, late, "2022-10-02 10:00:00"),
+                          ("c", "done", 5, late, "2022-10-01 10:00:01")])
+    alerts = chargeback_alerts(events, spark.createDataFrame([("b",)], "operation_id string"))
+    at = dt.datetime(2022, 10, 1, 10)
+    assert [tuple(r) for r in alerts.collect()] == [("a", at, at, dt.datetime(2022, 10, 2, 10), 430, 5)]
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
