@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from functools import reduce
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +24,8 @@ from paymart.operators.cleaning import REASON
 from paymart.operators.run_files import RunFolder, exists
 from paymart.operators.storage import DayTable, PartitionedTable, partition_values
 from paymart.plans import refresh
-from paymart.plans.warehouse import MERGED, Warehouse
-from paymart.schemas import CHARGEBACK, DAY, STG_TRANSACTIONS, TRANSACTIONS, TX_COLUMNS
+from paymart.plans.warehouse import MERGED, Warehouse, chargeback_events
+from paymart.schemas import DAY, STG_TRANSACTIONS, TRANSACTIONS, TX_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +38,6 @@ def seen_table(wh: Warehouse) -> PartitionedTable:
     return PartitionedTable(wh.spark, f"{wh.root}/_stream_seen", schema, SEEN_PARTITIONS, sort_columns=("transaction_dt",))
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, columns) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in columns])
-    return left.join(r, cond, "left_anti")
-
-
 def batch_folder(wh: Warehouse, stream: str, batch_id: int) -> RunFolder:
     """Where one micro-batch keeps what it is going to publish."""
     return RunFolder(wh.spark, wh.root, f"stream-{stream}-{batch_id}", run_id="")
@@ -51,8 +45,8 @@ def batch_folder(wh: Warehouse, stream: str, batch_id: int) -> RunFolder:
 
 def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int, stream: str = "arrivals") -> tuple[list, str | None]:
     """Apply one micro-batch of source rows to the staged table. Returns the touched days
-    and a folder listing the operations whose chargeback status the batch may change (a
-    chargeback arrived, or a staged chargeback row was replaced).
+    and a folder listing the operations whose chargeback status the batch may change (those that
+    get their first or lose their last chargeback on a touched day).
 
     The new content is complete in the folder of the batch before anything is published. A
     batch that is delivered again publishes that copy again instead of being merged twice.
@@ -103,30 +97,55 @@ def _prepare_batch(wh: Warehouse, arrivals: DataFrame, batch_id: int, stream: st
     arrived = partition_values(spark, run.folder("batch/row_kind=kept"), DAY)
     kept = batch.where(F.col("row_kind") == "kept").select(*TX_COLUMNS, "replicated_at", DAY)
     earlier = seen_table(wh).read_partitions(arrived).where(F.col("batch_id") != batch_id)
-    fresh = _null_safe_anti(kept, earlier, TX_COLUMNS)
-    new = fresh.groupBy(*TX_COLUMNS, DAY).agg(F.min("replicated_at").alias("replicated_at"))
-    new.write.mode("overwrite").partitionBy(DAY).parquet(run.folder("first"))
+    new = _first_arrivals(kept, earlier)
+    in_time_order = new.sortWithinPartitions(DAY, "transaction_dt")
+    in_time_order.write.mode("overwrite").partitionBy(DAY).parquet(run.folder("first"))
     touched = sorted(partition_values(spark, run.folder("first"), DAY))
     if not touched:
         return
     first = spark.read.schema(new.schema).parquet(run.folder("first"))
+    merged = _merge_arrivals(wh.transactions.read_days(touched), first, len(touched))
+    staged = wh.transactions.write_scratch(merged, run.folder(MERGED), rebalance=False)
+    before = wh.chargebacks.read_days(touched).select("operation_id")
+    after = chargeback_events(staged).select("operation_id")
+    before.subtract(after).unionByName(after.subtract(before)).write.mode("overwrite").parquet(
+        run.folder("chargeback-operations")
+    )
+
+
+def _first_arrivals(kept: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each distinct row of ``kept`` that is not in ``earlier`` (NULLs equal), with its first
+    arrival time. One aggregation of both, so that rows are shuffled once."""
+    rows = kept.withColumn("_earlier", F.lit(False)).unionByName(
+        earlier.select(*kept.columns).withColumn("_earlier", F.lit(True))
+    )
+    return (
+        rows.groupBy(*TX_COLUMNS, DAY)
+        .agg(F.min("replicated_at").alias("replicated_at"), F.max("_earlier").alias("_earlier"))
+        .where(~F.col("_earlier"))
+        .drop("_earlier")
+    )
+
+
+def _merge_arrivals(current: DataFrame, first: DataFrame, n_days: int) -> DataFrame:
+    """``current`` after upserting, for each merge key, the rows of its latest arrival. A merge
+    key belongs to one day, so the rows are dealt by day, and each day over several tasks by
+    operation; they are merged there and can be written without another shuffle."""
     key = list(TRANSACTIONS.merge_key)
-    latest = first.where(merge.non_null_key(key)).groupBy(*key).agg(F.max("replicated_at").alias("_latest"))
-    new_rows = first.join(latest, key, "left").where(
-        F.col("_latest").isNull() | (F.col("replicated_at") == F.col("_latest"))
-    ).select(*TX_COLUMNS)
-    current = wh.transactions.read_days(touched).select(*TX_COLUMNS)
-    replaced = current.join(new_rows.select(*key).where(merge.non_null_key(key)).distinct(), key, "left_semi")
-    (
-        new_rows.unionByName(replaced)
-        .where(F.col("status") == CHARGEBACK)
-        .select("operation_id")
-        .distinct()
-        .write.mode("overwrite")
-        .parquet(run.folder("chargeback-operations"))
+    rows = current.select(*TX_COLUMNS, DAY).withColumn("replicated_at", F.lit(None).cast("timestamp_ntz"))
+    rows = rows.withColumn("_new", F.lit(False)).unionByName(first.withColumn("_new", F.lit(True)))
+    tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.hash("operation_id"), F.lit(math.ceil(tasks / n_days)))
+    same_key = Window.partitionBy(DAY, "_part", *key)
+    is_latest = F.col("_latest").isNull() | (F.col("replicated_at") == F.col("_latest"))
+    return (
+        rows.withColumn("_part", part)
+        .repartition(DAY, "_part")
+        .withColumn("_latest", F.max("replicated_at").over(same_key))
+        .withColumn("_replaced", F.max("_new").over(same_key))
+        .where(~merge.non_null_key(key) | F.when(F.col("_new"), is_latest).otherwise(~F.col("_replaced")))
+        .select(*TX_COLUMNS, DAY)
     )
-    merged = wh.transactions.with_day(merge.upsert(current, new_rows, TRANSACTIONS.merge_key))
-    wh.transactions.write_scratch(merged, run.folder(MERGED))
 
 
 def affected_mart_days(wh: Warehouse, touched: list, cb_ops: str | None) -> list:

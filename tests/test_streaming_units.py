@@ -11,7 +11,7 @@ from paymart.schemas import SRC_TRANSACTIONS, STG_TRANSACTIONS
 from paymart.session import new_work_dir
 from paymart.streaming.alerts import ALERT_SCHEMA, chargeback_alerts, start_alerts
 from paymart.streaming.sources import arrival_stream
-from paymart.streaming.staging import apply_arrivals
+from paymart.streaming.staging import _merge_arrivals, apply_arrivals
 
 
 def _arr(spark, rows):
@@ -79,3 +79,22 @@ def test_alerts_tell_what_was_known_and_need_no_python_tasks(spark):
     assert [tuple(r) for r in alerts.collect()] == [("a", at, at, dt.datetime(2022, 10, 2, 10), 430, 5)]
     plan = alerts._jdf.queryExecution().executedPlan().toString()
     assert "Pandas" not in plan and "Python" not in plan
+
+
+def test_a_batch_is_merged_with_one_shuffle(spark):
+    t = "2022-10-01 10:00:00"
+    day = F.col("transaction_dt").cast("date")
+    stored = _arr(spark, [("a", "queued", 5, t, t), ("b", "queued", 5, t, t)]).drop("replicated_at").withColumn("day", day)
+    no_key = F.when(F.col("operation_id") != "n", F.col("account_number_to"))
+    stored = stored.unionByName(stored.where("operation_id = 'b'").withColumn("operation_id", F.lit("n")))
+    first = _arr(spark, [("a", "done", 6, t, "2022-10-01 10:00:01"), ("a", "done", 7, t, "2022-10-01 10:00:02"),
+                         ("n", "done", 6, t, "2022-10-01 10:00:01")]).withColumn("day", day)
+    merged = _merge_arrivals(stored.withColumn("account_number_to", no_key), first.withColumn("account_number_to", no_key), 1)
+    found = sorted((r.operation_id, r.status, r.amount) for r in merged.collect())
+    assert found == [("a", "done", 7), ("b", "queued", 5), ("n", "done", 6), ("n", "queued", 5)]
+    assert _shuffles(merged) == 1
+
+
+def _shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    return plan.count("Exchange hashpartitioning")
