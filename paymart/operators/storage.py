@@ -169,11 +169,11 @@ class PartitionedTable:
             if key not in written:
                 self.clear(key)
 
-    def write_partitions(self, df: DataFrame) -> None:
+    def write_partitions(self, df: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions present in ``df`` with its rows (rows computed from other
         tables only; a table is never overwritten from a read of itself)."""
         (
-            self.layout(df.select(*self.stored_schema.fieldNames()))
+            self.arrange(df, rebalance)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_columns)

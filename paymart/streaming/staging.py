@@ -64,7 +64,7 @@ def apply_arrivals(wh: Warehouse, arrivals: DataFrame, batch_id: int, stream: st
     wh.reindex_chargebacks(staged, touched, run.folder("chargeback-index"))
     seen = seen_table(wh)
     first = wh.spark.read.schema(seen.stored_schema).parquet(run.folder("first"))
-    seen.write_partitions(first.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    seen.write_partitions(first.withColumn("batch_id", F.lit(batch_id).cast("long")), rebalance=False)
     return touched, run.folder("chargeback-operations")
 
 
