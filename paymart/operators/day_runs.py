@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.dates import day_of
@@ -36,9 +36,15 @@ def _is_carried(spec: TableSpec, batch_day: str):
     return day_of(spec.time_column) != F.col(batch_day)
 
 
+def _deal(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` dealt to tasks by the columns that the merge key and the primary key share, so
+    that grouping by either key, or by whole rows, needs no further shuffle."""
+    return rows.repartition(*[c for c in spec.merge_key if c in spec.primary_key])
+
+
 def deduplicate_runs(batch: DataFrame, spec: TableSpec, batch_day: str) -> DataFrame:
     """One row of each set of equal rows within each day's batch."""
-    return batch.select(*spec.columns, batch_day).dropDuplicates([*spec.columns, batch_day])
+    return _deal(batch.select(*spec.columns, batch_day), spec).dropDuplicates([*spec.columns, batch_day])
 
 
 def check_runs(current: DataFrame, batch: DataFrame, spec: TableSpec, batch_day: str, days: list[dt.date]) -> RunOutcome:
@@ -47,13 +53,13 @@ def check_runs(current: DataFrame, batch: DataFrame, spec: TableSpec, batch_day:
     key, primary = list(spec.merge_key), list(spec.primary_key)
     columns = list(dict.fromkeys([*key, *primary]))
     new = batch.select(*columns, _is_carried(spec, batch_day).alias(CARRIED))
-    held = (
-        new.where(merge.non_null_key(key))
-        .groupBy(*key)
-        .agg(F.bool_or(CARRIED).alias("_by_carried"), F.bool_or(~F.col(CARRIED)).alias("_by_own"))
+    stored_rows = _deal(current.select(*columns), spec).withColumn(CARRIED, F.lit(None).cast("boolean"))
+    same_key = Window.partitionBy(*key)
+    flagged = (
+        stored_rows.unionByName(new)
+        .withColumn("_by_carried", merge.non_null_key(key) & F.bool_or(CARRIED).over(same_key))
+        .withColumn("_by_own", merge.non_null_key(key) & F.bool_or(~F.col(CARRIED)).over(same_key))
     )
-    rows = current.select(*columns, F.lit(None).cast("boolean").alias(CARRIED)).unionByName(new)
-    flagged = rows.join(held, key, "left")
     stored, carried, own = F.col(CARRIED).isNull(), F.col(CARRIED), ~F.col(CARRIED)
     by_carried, by_own = F.coalesce("_by_carried", F.lit(False)), F.coalesce("_by_own", F.lit(False))
 
@@ -96,8 +102,14 @@ def check_runs(current: DataFrame, batch: DataFrame, spec: TableSpec, batch_day:
 def merge_runs(current: DataFrame, batch: DataFrame, spec: TableSpec, batch_day: str) -> DataFrame:
     """``current`` after merging the runs in ``batch`` in day order: where a carried row and a
     row of the day itself share a merge key, the later run's row stays."""
-    carried = _is_carried(spec, batch_day)
-    rows = merge.upsert(
-        batch.where(carried).select(*spec.columns), batch.where(~carried).select(*spec.columns), spec.merge_key
+    run = F.when(_is_carried(spec, batch_day), 1).otherwise(2)
+    rows = (
+        _deal(current.select(*spec.columns), spec)
+        .withColumn("_run", F.lit(0))
+        .unionByName(batch.withColumn("_run", run).select(*spec.columns, "_run"))
+    )
+    last_run = F.max("_run").over(Window.partitionBy(*spec.merge_key))
+    kept = rows.withColumn("_last_run", last_run).where(
+        ~merge.non_null_key(spec.merge_key) | (F.col("_run") == F.col("_last_run"))
     )
-    return merge.upsert(current, rows, spec.merge_key)
+    return kept.select(*spec.columns)

@@ -9,10 +9,11 @@ import random
 
 import pytest
 
+from paymart.operators import day_runs
 from paymart.operators.constraints import ConstraintViolation
 from paymart.plans import refresh, staging
 from paymart.plans.warehouse import Warehouse
-from paymart.schemas import SRC_CURRENCIES, SRC_TRANSACTIONS, STG_CURRENCIES, STG_TRANSACTIONS
+from paymart.schemas import SRC_CURRENCIES, SRC_TRANSACTIONS, STG_CURRENCIES, STG_TRANSACTIONS, TRANSACTIONS
 from paymart.session import new_work_dir
 
 FIRST, LAST = dt.date(2022, 10, 1), dt.date(2022, 10, 4)
@@ -150,3 +151,10 @@ def test_every_load_keeps_its_own_rejects(spark, tmp_path):
     assert rejects() == [("files", "malformed"), out_of_range]
     staging.stage_currencies(wh, _rate_source(spark, [1, 2, 1]), FIRST, FIRST)
     assert rejects() == [("files", "malformed")]
+
+
+def test_runs_are_merged_with_one_shuffle_of_each_side(spark):
+    batch = _source(spark, 1).selectExpr("*", "date(transaction_dt) AS batch_day")
+    runs = day_runs.deduplicate_runs(batch, TRANSACTIONS, "batch_day")
+    merged = day_runs.merge_runs(spark.createDataFrame(STORED, STG_TRANSACTIONS), runs, TRANSACTIONS, "batch_day")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
