@@ -16,19 +16,18 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Links the neighbours of each node to the least node around it.
 
     ``edges`` go from a larger node ``a`` to a smaller node ``b``. The large star re-links
-    the neighbours above a node, the small star those below it and the node itself."""
+    the neighbours above a node, the small star those below it and the node itself. Both are
+    merge joins: the driver would hold a broadcast table for every join of every turn."""
+    around = edges
     if larger:
-        around = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        around = edges
+        back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        around = edges.select(F.inline(F.array(F.struct("a", "b"), back)))
     least = around.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    linked = around.join(least, "a")
+    linked = around.join(least.hint("merge"), "a")
     if larger:
         moved = linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        moved = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(
-            least.select("a", F.col("least").alias("b"))
-        )
+        moved = linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
     return moved.where("a != b").distinct()
 
 

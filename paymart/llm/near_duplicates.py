@@ -14,7 +14,8 @@
    Bands of two hold a single pair, which the last turn before has always compared.
 
 A link counts only after the full shingle sets were compared. No step gathers a whole group,
-and no step lists all pairs of one.
+and no step lists all pairs of one. All joins are merge joins, since every table here grows with
+the documents, and small ones would pile up in the driver's memory as broadcasts.
 """
 
 from __future__ import annotations
@@ -98,12 +99,13 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _shingle_sets(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``id`` and the full shingle set of every document that shares a band with another."""
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    ids = members.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     return texts.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches, "id long, shingles binary").checkpoint()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar."""
+    sets = sets.hint("merge")
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     return both.where(_similar("left", "right")).select("a", "b")
@@ -114,18 +116,20 @@ def _members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("id", F.posexplode("bands").alias("band", "key")).select(
         "id", "band", F.xxhash64("band", "key").alias("bucket")
     )
-    return entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return entries.join(sizes.hint("merge"), "bucket")
 
 
 def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with the component they are in so far."""
-    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    return members.join(groups.withColumnRenamed("node", "id").hint("merge"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
 
 
 def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose sketches agree enough for similar sets, with their agreement."""
+    nodes = nodes.hint("merge")
     left = pairs.join(nodes.select(F.col("id").alias("a"), "bands"), "a")
     both = left.join(nodes.select(F.col("id").alias("b"), F.col("bands").alias("other")), "b")
     scored = both.select(*pairs.columns, _sketch_agreement("bands", "other").alias("agreement"))
@@ -147,7 +151,7 @@ def _leader_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame, turn:
             "bucket", F.col("least.mixed").bitwiseXOR(mask).alias("leader"), F.col("least.component").alias("its_component")
         )
     )
-    outside = labelled.join(leaders, "bucket").where("component != its_component")
+    outside = labelled.join(leaders.hint("merge"), "bucket").where("component != its_component")
     tried = outside.groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).agg(F.min("size").alias("size"))
     alone = (F.col("size") == 2) & F.lit(turn == LEADER_TURNS - 1)
     best = Window.partitionBy("a").orderBy(F.desc("agreement"), "b")
@@ -214,9 +218,9 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, grou
     rows = mixed.agg(F.sum(F.expr("size * n_across + outside * n_down"))).first()[0] or 0
     members = (
         labelled.drop("size")
-        .join(mixed.drop("size", "outside"), "bucket")
-        .join(nodes.select("id", "bands"), "id")
-        .join(sets, "id")
+        .join(mixed.drop("size", "outside").hint("merge"), "bucket")
+        .join(nodes.select("id", "bands").hint("merge"), "id")
+        .join(sets.hint("merge"), "id")
     )
 
     def dealt(count: str) -> Column:
@@ -253,14 +257,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     filled = sketched.where("n_shingles > 0 and doc_id is not null")
     copies = filled.groupBy(*key).agg(F.min("doc_id").alias("id"))
     nodes = (
-        filled.join(copies.withColumnRenamed("id", "doc_id"), [*key, "doc_id"], "left_semi")
+        filled.join(copies.withColumnRenamed("id", "doc_id").hint("merge"), [*key, "doc_id"], "left_semi")
         .select(F.col("doc_id").alias("id"), "bands")
         .dropDuplicates(["id"])
         .checkpoint()
     )
     members = _members(nodes).checkpoint()
     sets = _shingle_sets(members, texts)
-    groups = filled.join(copies, key).select(F.col("doc_id").alias("node"), F.col("id").alias("component"))
+    groups = filled.join(copies.hint("merge"), key).select(F.col("doc_id").alias("node"), F.col("id").alias("component"))
     links = groups.where(F.lit(False))
     for turn in range(LEADER_TURNS):
         found = _verified(_leader_pairs(members, nodes, links, turn), sets)
@@ -269,7 +273,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(_edges(links).unionAll(rest).unionAll(_edges(groups)))
     return (
         sketched.select("doc_id", "n_shingles")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
@@ -281,8 +285,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat a doc_id one stays. Rows without doc_id all stay."""
     rows = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
     odd = rows.agg(F.count("*").alias("n"), F.min("kept").alias("kept")).where("n > 1 or not kept").checkpoint()
-    single = docs.join(odd, "doc_id", "left_anti")
-    repeated = docs.join(odd.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    single = docs.join(odd.hint("merge"), "doc_id", "left_anti")
+    repeated = docs.join(odd.where("kept").hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.select(docs.columns).unionAll(repeated.select(docs.columns))
 
 
